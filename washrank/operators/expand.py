@@ -1,0 +1,24 @@
+"""Expand a row with a multiplicity into that many rows, spread over tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def expand_counts(df: DataFrame, count_col: str, out: str, chunk: int = 100_000) -> DataFrame:
+    """One row per unit of ``count_col``, numbered 1..count in ``out``.
+
+    A row with a large count is first cut into chunks of at most ``chunk``
+    units and the chunks are redistributed, so no task generates more than
+    ``chunk`` rows for any one input row.
+    """
+    starts = F.sequence(F.lit(0).cast("long"), F.col(count_col).cast("long") - 1, F.lit(chunk).cast("long"))
+    chunked = df.withColumn("_chunk_start", F.explode(starts))
+    big = chunked.filter(F.col(count_col) > F.lit(chunk))
+    small = chunked.filter(F.col(count_col) <= F.lit(chunk))
+    spread = big.repartition("_chunk_start", *[c for c in df.columns if c != count_col])
+    both = small.unionByName(spread)
+    ends = F.least(F.col("_chunk_start") + F.lit(chunk), F.col(count_col).cast("long"))
+    units = F.sequence(F.col("_chunk_start") + 1, ends)
+    return both.withColumn(out, F.explode(units)).drop("_chunk_start")
