@@ -8,13 +8,16 @@ date 2025-07-01, 120 poles a day for 30 days.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washrank.config import DEFAULT, EVENT_TABLES, TABLES
 from washrank.functions import identifiers as ids
-from washrank.plans import linking
+from washrank.functions import levels
+from washrank.plans import linking, quality, signals
 from washrank.sources.tables import read_inputs, read_table
+from washrank.sources.tables import validate_inputs as validate_inputs_report
+from washrank.workspace import fresh_dir, materialize
 
 _ALL = ("poles", "washes", "inspections", "faults")
 
@@ -124,7 +127,7 @@ def attach_asset_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def unmatched_events(spark: SparkSession, folder: str) -> DataFrame:
     """Event rows of the three logs that link to no pole."""
-    return linking.unmatched_events(_tables(spark, folder))
+    return linking.unmatched_events(_tables(spark, folder)).drop("has_id")
 
 
 def pole_install_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +138,151 @@ def pole_install_dates(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_register_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Register identifiers held by more than one register row."""
     return linking.duplicate_register_ids(linking.register_resolved(_tables(spark, folder, ("poles",))))
+
+
+# ---- consolidation and quality ----------------------------------------------
+
+def _keyed(spark: SparkSession, folder: str):
+    return linking.consolidate(_tables(spark, folder))
+
+
+def consolidate_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the register and the three logs with its cleaned
+    identifier and register key.  Validates the inputs first, writes the
+    keyed tables and the quality reports under a fresh folder of the shared
+    work area, and returns the stacked rows read back from that output."""
+    from washrank.plans.run import consolidate_to
+
+    dest = fresh_dir(spark, "consolidate")
+    keyed = consolidate_to(spark, _tables(spark, folder), dest)
+    return linking.consolidated_rows(keyed)
+
+
+def validate_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence, row count and identifier columns of the four input tables."""
+    tables = {}
+    for name in _ALL:
+        try:
+            tables[name] = read_table(spark, f"{folder}/{name}.parquet", name)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            tables[name] = None
+    return validate_inputs_report(spark, tables)
+
+
+def dominant_id_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, the candidate column that supplied identifiers most often."""
+    return quality.dominant_id_source(_keyed(spark, folder))
+
+
+def id_format_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, rows per format label of its dominant identifier column."""
+    return quality.id_format_report(_keyed(spark, folder))
+
+
+def id_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, rows, rows without identifier and distinct identifiers."""
+    return quality.id_profile(_keyed(spark, folder))
+
+
+def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, an approximate count of distinct identifiers."""
+    return quality.approx_distinct_ids(_keyed(spark, folder))
+
+
+def match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, rows that link to no pole of the register."""
+    return quality.match_rate(_keyed(spark, folder))
+
+
+def unmatched_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log, up to fifteen smallest distinct unmatched identifiers."""
+    return quality.unmatched_sample(linking.unmatched_events(_tables(spark, folder)))
+
+
+# ---- signals -----------------------------------------------------------------
+
+def _linked(spark: SparkSession, folder: str, names=_ALL) -> signals.Linked:
+    return signals.Linked.of(_tables(spark, folder, names))
+
+
+def dirt_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct inspection dirt level (NULL once) and its 0-1 score."""
+    insp = _tables(spark, folder, ("inspections",))["inspections"]
+    return insp.select("dirt_level").distinct().select("dirt_level", levels.dirt_score(F.col("dirt_level")).alias("dirt_score"))
+
+
+def fault_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct fault level (NULL once) and its severity weight."""
+    faults = _tables(spark, folder, ("faults",))["faults"]
+    return faults.select("fault_level").distinct().select("fault_level", levels.severity_weight(F.col("fault_level")).alias("weight"))
+
+
+def fault_recency_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-decayed severity of each fault as of the scoring date."""
+    faults = linking.unique_events(_tables(spark, folder, ("faults",))["faults"], "faults")
+    return signals.fault_recency(faults).select("fault_id", "days", "recency", "decayed")
+
+
+def latest_prior_wash(spark: SparkSession, folder: str) -> DataFrame:
+    """Each inspection with the latest wash of its pole at or before it."""
+    out = signals.latest_prior_wash(_linked(spark, folder, ("poles", "washes", "inspections")))
+    return out.select("inspection_id", "asset_id", F.col("prior_wash_at").cast("timestamp_ntz").alias("reset_at"))
+
+
+def inspection_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Days since the last wash, or installation, of every inspection."""
+    return signals.inspection_ages(_linked(spark, folder, ("poles", "washes", "inspections")))
+
+
+def usable_inspections(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspections that can feed the soiling regression."""
+    return signals.usable_inspections(signals.inspection_ages(_linked(spark, folder, ("poles", "washes", "inspections"))))
+
+
+def soiling_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pole, soiling slope and inspection statistics."""
+    lk = _linked(spark, folder, ("poles", "washes", "inspections"))
+    return signals.soiling_rate(signals.usable_inspections(signals.inspection_ages(lk)))
+
+
+def rate_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pole, the percentile of its soiling slope."""
+    lk = _linked(spark, folder, ("poles", "washes", "inspections"))
+    soil = materialize(signals.soiling_rate(signals.usable_inspections(signals.inspection_ages(lk))))
+    return signals.rate_percentile(soil).select("asset_id", "slope", "rate_score")
+
+
+def fault_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pole, all, low and critical fault rows."""
+    lk = _linked(spark, folder, ("poles", "faults"))
+    return signals.fault_counts(lk.table("faults"))
+
+
+def fault_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pole, fault counts, decayed severity sum and risk percentile."""
+    lk = _linked(spark, folder, ("poles", "faults"))
+    return signals.fault_risk(lk.table("faults"))
+
+
+def priority_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inspected pole, the observed priority score and its decile."""
+    return signals.build_signals(_linked(spark, folder)).target
+
+
+def fault_risk_all_poles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fault risk for every register key."""
+    lk = _linked(spark, folder)
+    sig = signals.build_signals(lk)
+    return signals.fault_risk_all_poles(lk, sig.risk, sig.soiling)
+
+
+def current_wash_debt(spark: SparkSession, folder: str) -> DataFrame:
+    """Per register key, days since its latest wash or installation."""
+    return signals.current_wash_debt(_linked(spark, folder, ("poles", "washes")))
+
+
+def fault_wash_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Per fault, days since the pole's latest earlier wash."""
+    return signals.fault_wash_age(_linked(spark, folder, ("poles", "washes", "faults")))

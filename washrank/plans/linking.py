@@ -103,7 +103,12 @@ def attach_asset_id(resolved: DataFrame, bridge: DataFrame) -> DataFrame:
     derived = {"resolved_id", "id_source", "id_format", "has_id"}
     raw = [c for c in resolved.columns if c not in derived and not c.endswith(("_clean", "_format"))]
     salt = F.concat(F.lit(_UNKEYED), F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in raw]), F.lit(1024)).cast("string"))
-    keyed = resolved.withColumn("_join_id", F.when(F.col("has_id"), F.col("resolved_id")).otherwise(salt))
+    # Declared non-nullable (coalesce with a literal): when a later filter
+    # on asset_id turns this into an inner join, the IS NOT NULL the
+    # optimizer infers on the key folds away rather than copying the
+    # cleaning cascade into a filter on the scan.
+    key = F.coalesce(F.when(F.col("has_id"), F.col("resolved_id")).otherwise(salt), F.lit(_UNKEYED))
+    keyed = resolved.withColumn("_join_id", key)
     right = bridge.select(F.col("resolved_id").alias("_join_id"), F.col("asset_id"))
     return keyed.join(right, on="_join_id", how="left").drop("_join_id")
 
@@ -168,7 +173,7 @@ def consolidated_rows(keyed: Mapping[str, DataFrame]) -> DataFrame:
 
 def unmatched_events(tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.ids) -> DataFrame:
     """Event rows, one per event id, that link to no pole, including rows
-    with no identifier at all."""
+    with no identifier at all (``has_id`` false)."""
     bridge = bridge_of(tables, rules)
     parts = []
     for t in EVENT_TABLES:
@@ -177,7 +182,7 @@ def unmatched_events(tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.i
         df = linked(tables, t.name, bridge, unique=True, rules=rules)
         parts.append(
             df.filter(F.col("asset_id").isNull()).select(
-                F.lit(t.name).alias("source_table"), F.col(t.event_id).cast("long").alias("event_id"), "resolved_id"
+                F.lit(t.name).alias("source_table"), F.col(t.event_id).cast("long").alias("event_id"), "resolved_id", "has_id"
             )
         )
     out = parts[0]
@@ -186,12 +191,19 @@ def unmatched_events(tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.i
     return out
 
 
+def present_key(col: str = "resolved_id") -> Column:
+    """The resolved identifier of rows already filtered on ``has_id``,
+    declared non-nullable so that IS NOT NULL filters inferred by later
+    joins fold away instead of copying the cleaning cascade."""
+    return F.coalesce(F.col(col), F.lit(""))
+
+
 def pole_install_dates(register: DataFrame) -> DataFrame:
     """One installation date per register key: the latest non-NULL date among
     its rows, with the number of rows holding the key."""
     return (
         register.filter(F.col("has_id"))
-        .groupBy(F.col("resolved_id").alias("asset_id"))
+        .groupBy(present_key().alias("asset_id"))
         .agg(F.max("installed_at").cast("timestamp_ntz").alias("installed_at"), F.count(F.lit(1)).alias("n_register_rows"))
     )
 
@@ -201,7 +213,7 @@ def duplicate_register_ids(register: DataFrame) -> DataFrame:
     installation dates and raw spellings those rows carry."""
     return (
         register.filter(F.col("has_id"))
-        .groupBy(F.col("resolved_id").alias("asset_id"))
+        .groupBy(present_key().alias("asset_id"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("installed_at").alias("n_install_dates"),
