@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
-from washrank.plans import linking, quality, signals
+from washrank.plans import features, linking, model, planning, quality, signals
 from washrank.sources.tables import read_inputs, read_table
 from washrank.sources.tables import validate_inputs as validate_inputs_report
 from washrank.workspace import fresh_dir, materialize
@@ -286,3 +286,125 @@ def current_wash_debt(spark: SparkSession, folder: str) -> DataFrame:
 def fault_wash_age(spark: SparkSession, folder: str) -> DataFrame:
     """Per fault, days since the pole's latest earlier wash."""
     return signals.fault_wash_age(_linked(spark, folder, ("poles", "washes", "faults")))
+
+
+# ---- features, model, plan ---------------------------------------------------
+
+_TRAINED: dict = {}
+
+
+def _features_of(spark: SparkSession, folder: str):
+    lk = _linked(spark, folder)
+    sig = signals.build_signals(lk)
+    feats = materialize(features.build_features(lk.register(), sig.target))
+    return lk, sig, feats
+
+
+def _trained(spark: SparkSession, folder: str):
+    """Features and the model trained on them, kept for the life of the
+    SparkContext so that the jobs that read one model fit it once."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TRAINED:
+        lk, sig, feats = _features_of(spark, folder)
+        _TRAINED[key] = (sig, feats, model.train(feats))
+    return _TRAINED[key]
+
+
+def impute_slope(spark: SparkSession, folder: str) -> DataFrame:
+    """Every register row with its slope filled by group and overall means."""
+    lk = _linked(spark, folder)
+    sig = signals.build_signals(lk)
+    out = features.impute_slope(lk.register(), sig.target)
+    return out.select("asset_id", "district", "asset_type", "slope", "slope_imputed", "slope_imputed_global")
+
+
+def build_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One model feature row per register row."""
+    return _features_of(spark, folder)[2]
+
+
+def label_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows with and without an observed target."""
+    return features.label_coverage(_features_of(spark, folder)[2])
+
+
+def district_target_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district and pole type, labeled rows and how high the target runs."""
+    return features.district_target_summary(_features_of(spark, folder)[2])
+
+
+def baseline_mae(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of always predicting the mean observed target."""
+    feats = _features_of(spark, folder)[2]
+    value = model.baseline_mae(model.labeled_rows(feats))
+    return spark.createDataFrame([(value,)], "mae_baseline double")
+
+
+def encode_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rows encoded as the learner's input vectors."""
+    return model.encode_features(_features_of(spark, folder)[2])
+
+
+def assign_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Labeled feature rows dealt into five seeded folds."""
+    feats = _features_of(spark, folder)[2]
+    return model.assign_folds(model.labeled_rows(feats)).select("asset_id", "fold")
+
+
+def train_priority_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated error of the boosted-tree priority model and the
+    mean baseline; the fitted model is saved under the shared work area."""
+    _, _, trained = _trained(spark, folder)
+    trained.model.write().overwrite().save(f"{fresh_dir(spark, 'model')}/pipeline")
+    return trained.summary(spark)
+
+
+def fold_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of each cross-validation fold."""
+    return _trained(spark, folder)[2].folds(spark)
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Split counts per feature of the final model."""
+    trained = _trained(spark, folder)[2]
+    return model.feature_importance(spark, trained.model, fresh_dir(spark, "model"))
+
+
+def score_all_poles(spark: SparkSession, folder: str) -> DataFrame:
+    """Final score, its source and the 1-10 priority of every register row."""
+    _, feats, trained = _trained(spark, folder)
+    return model.score(feats, trained.model).select("asset_id", "predicted_score", "final_score", "score_source", "priority")
+
+
+def _scores(spark: SparkSession, folder: str) -> DataFrame:
+    _, feats, trained = _trained(spark, folder)
+    return model.score(feats, trained.model)
+
+
+def wash_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Which poles to wash on which day, 120 a day for 30 days."""
+    return planning.wash_plan(_scores(spark, folder))
+
+
+def plan_from_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Capacity plan over poles with an observed priority, without a model."""
+    return planning.plan_from_target(signals.build_signals(_linked(spark, folder)).target)
+
+
+def plan_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of the scored register the plan covers."""
+    scores = _scores(spark, folder)
+    return planning.plan_coverage(planning.wash_plan(scores), scores)
+
+
+def full_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every register row ranked by final score, with context columns."""
+    return planning.full_ranking(_scores(spark, folder))
+
+
+def run_wash_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job, written under a fresh folder of the shared work area;
+    returns its one-row summary."""
+    from washrank.plans.run import run_wash_priority as run
+
+    return run(spark, _tables(spark, folder), fresh_dir(spark, "run"))

@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) for queries whose result can be stated
+exactly; the tests compare each query with it."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -58,3 +58,53 @@ def consolidate_to(spark: SparkSession, tables: Mapping[str, DataFrame], dest: s
         if row["table_name"] != "poles" and row["unmatched_pct"] > 10.0:
             log.warning("%s: %.1f%% of rows link to no pole; investigate the identifiers", row["table_name"], row["unmatched_pct"])
     return written
+
+
+def run_wash_priority(
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    dest: str,
+    settings: Settings = DEFAULT,
+) -> DataFrame:
+    """Four raw tables to ranking, plan, model, metrics and importance.
+
+    Writes ``{dest}/consolidated``, ``{dest}/ranking``, ``{dest}/plan``,
+    ``{dest}/importance``, ``{dest}/metrics`` and the model under
+    ``{dest}/model``, replacing whatever was there, and returns a one-row
+    summary read back from the written outputs.  A repeat run on the same
+    inputs gives the same rows.
+    """
+    from pyspark.sql import functions as F
+
+    from washrank.plans import features, model, planning, signals
+    from washrank.workspace import materialize
+
+    keyed = consolidate_to(spark, tables, f"{dest}/consolidated", settings)
+    lk = signals.Linked(tables, linking.bridge_of(tables, settings.ids), settings)
+    sig = signals.build_signals(lk)
+    feats = materialize(features.build_features(lk.register(), sig.target, settings))
+    coverage = features.label_coverage(feats, settings).first()
+    if coverage["low_labels"]:
+        log.warning("only %d labeled rows: fewer than %d", coverage["labeled"], settings.model.min_labeled)
+    trained = model.train(feats, settings)
+    trained.model.write().overwrite().save(f"{dest}/model/pipeline")
+    write_table(trained.summary(spark), f"{dest}/metrics")
+    write_table(trained.folds(spark), f"{dest}/fold_errors")
+    write_table(model.feature_importance(spark, trained.model, f"{dest}/model", settings.model), f"{dest}/importance")
+    scores = model.score(feats, trained.model, settings)
+    write_table(planning.full_ranking(scores), f"{dest}/ranking")
+    write_table(planning.wash_plan(scores, settings.plan), f"{dest}/plan")
+    ranking = spark.read.parquet(f"{dest}/ranking")
+    plan = spark.read.parquet(f"{dest}/plan")
+    metrics = spark.read.parquet(f"{dest}/metrics")
+    del keyed
+    counts = ranking.agg(F.count(F.lit(1)).alias("ranked_rows")).crossJoin(
+        plan.agg(F.count(F.lit(1)).alias("planned_rows"), F.max("plan_day").alias("plan_days"))
+    )
+    return counts.select(
+        F.col("ranked_rows").cast("long"),
+        F.col("planned_rows").cast("long"),
+        F.col("plan_days").cast("long"),
+        F.lit(int(coverage["labeled"])).cast("long").alias("labeled"),
+        F.lit(int(coverage["unlabeled"])).cast("long").alias("unlabeled"),
+    ).crossJoin(metrics.select("mae_mean", "mae_baseline"))
