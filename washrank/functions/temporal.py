@@ -16,15 +16,16 @@ def ntz(col: Column) -> Column:
 
 
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
+    """A wall-clock literal, built from text so no time zone touches it."""
     if not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value.replace(tzinfo=None)).cast("timestamp_ntz")
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def epoch_micros(col: Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock time, independent of
     the session time zone."""
-    return (ntz(col) - F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")).cast("decimal(38,6)") * 1_000_000
+    return (ntz(col) - ntz_literal(dt.datetime(1970, 1, 1))).cast("decimal(38,6)") * 1_000_000
 
 
 def elapsed_days(start: Column, end: Column) -> Column:

@@ -408,3 +408,54 @@ def run_wash_priority(spark: SparkSession, folder: str) -> DataFrame:
     from washrank.plans.run import run_wash_priority as run
 
     return run(spark, _tables(spark, folder), fresh_dir(spark, "run"))
+
+
+# ---- streams and incremental runs ----------------------------------------------
+
+def stream_link_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The fault log read as a stream, each row linked to its register key."""
+    from washrank.streaming.jobs import link_fault_stream
+
+    bridge = materialize(linking.bridge_of(_tables(spark, folder, ("poles",))))
+    return link_fault_stream(spark, f"{folder}/faults.parquet", bridge, fresh_dir(spark, "fault-stream"))
+
+
+def stream_fault_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-pole fault counts over the fault log read as a stream."""
+    from washrank.streaming.jobs import fault_count_stream
+
+    bridge = materialize(linking.bridge_of(_tables(spark, folder, ("poles",))))
+    return fault_count_stream(spark, f"{folder}/faults.parquet", bridge, fresh_dir(spark, "fault-counts"))
+
+
+def stream_inspection_ages(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspection ages while inspections and washes arrive as streams."""
+    from washrank.streaming.jobs import inspection_age_stream
+
+    poles = _tables(spark, folder, ("poles",))["poles"]
+    return inspection_age_stream(
+        spark, f"{folder}/inspections.parquet", f"{folder}/washes.parquet", poles, fresh_dir(spark, "age-stream")
+    )
+
+
+def incremental_link_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Event rows linked in yearly windows of log time with a progress log;
+    a rerun on the same destination resumes after the last window."""
+    from washrank.streaming.incremental import refresh_links
+
+    return refresh_links(spark, _tables(spark, folder), fresh_dir(spark, "link-refresh"))
+
+
+def upsert_keyed_washes(spark: SparkSession, folder: str) -> DataFrame:
+    """Washes logged before 2022-07-01 written as a keyed table, then the
+    later ones merged in by wash id."""
+    from washrank.streaming.incremental import merge_keyed
+    from washrank.functions.temporal import ntz_literal
+    import datetime as dt
+
+    t = _tables(spark, folder, ("poles", "washes"))
+    keyed = linking.linked(t, "washes").select(*t["washes"].columns, "asset_id")
+    cut = ntz_literal(dt.datetime(2022, 7, 1))
+    dest = fresh_dir(spark, "keyed-washes")
+    merge_keyed(spark, keyed.filter(F.col("logged_at") < cut), "wash_id", dest)
+    return merge_keyed(spark, keyed.filter(F.col("logged_at") >= cut), "wash_id", dest)

@@ -54,17 +54,30 @@ def latest_prior_wash(lk: Linked) -> DataFrame:
     """Each inspection with the latest wash of its pole at or before it."""
     insp = lk.table("inspections").select("inspection_id", "asset_id", "inspected_at", "dirt_level")
     washes = lk.table("washes").select("asset_id", "washed_at")
-    return asof_latest(insp, washes, key="asset_id", left_time="inspected_at", right_time="washed_at", out="prior_wash_at")
+    return prior_wash(insp, washes)
+
+
+def prior_wash(inspections: DataFrame, washes: DataFrame) -> DataFrame:
+    """Linked inspections with ``prior_wash_at`` from linked washes."""
+    return asof_latest(inspections, washes, key="asset_id", left_time="inspected_at", right_time="washed_at", out="prior_wash_at")
 
 
 def inspection_ages(lk: Linked) -> DataFrame:
     """Days since the reset of each inspection: the latest prior wash, else
     the pole's latest installation date (which may be later than the
     inspection, giving negative days), else none; with the provenance."""
-    s = lk.settings.scoring
-    prior = latest_prior_wash(lk)
-    installs = lk.install_dates().select("asset_id", "installed_at")
-    joined = prior.join(installs, on="asset_id", how="left")
+    insp = lk.table("inspections").select("inspection_id", "asset_id", "inspected_at", "dirt_level")
+    washes = lk.table("washes").select("asset_id", "washed_at")
+    return ages_of(insp, washes, lk.install_dates(), lk.settings)
+
+
+def ages_of(inspections: DataFrame, washes: DataFrame, installs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Inspection ages from already linked inspections
+    (inspection_id, asset_id, inspected_at, dirt_level), washes
+    (asset_id, washed_at) and installation dates (asset_id, installed_at)."""
+    s = settings.scoring
+    prior = prior_wash(inspections, washes)
+    joined = prior.join(installs.select("asset_id", "installed_at"), on="asset_id", how="left")
     reset_at = F.coalesce(F.col("prior_wash_at"), F.col("installed_at"))
     source = (
         F.when(F.col("prior_wash_at").isNotNull(), F.lit(s.source_wash))
