@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
-from washrank.plans import features, linking, model, planning, quality, signals
+from washrank.plans import features, linking, model, operations, planning, quality, signals
 from washrank.sources.tables import read_inputs, read_table
 from washrank.sources.tables import validate_inputs as validate_inputs_report
 from washrank.workspace import fresh_dir, materialize
@@ -459,3 +459,56 @@ def upsert_keyed_washes(spark: SparkSession, folder: str) -> DataFrame:
     dest = fresh_dir(spark, "keyed-washes")
     merge_keyed(spark, keyed.filter(F.col("logged_at") < cut), "wash_id", dest)
     return merge_keyed(spark, keyed.filter(F.col("logged_at") >= cut), "wash_id", dest)
+
+
+# ---- operations ----------------------------------------------------------------
+
+def crew_monthly_washes(spark: SparkSession, folder: str) -> DataFrame:
+    """Washes per crew and month, and how many link to a register pole."""
+    washes = _linked(spark, folder, ("poles", "washes")).table("washes", unique=True)
+    return operations.crew_monthly_washes(washes)
+
+
+def fault_risk_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pole's fault risk expressed as an expected cost."""
+    lk = _linked(spark, folder, ("poles", "faults"))
+    return operations.fault_risk_cost(signals.fault_risk(lk.table("faults")))
+
+
+def link_unmatched_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """Register rows without a usable identifier linked to the nearest
+    identified pole within 30 metres."""
+    lk = _linked(spark, folder, ("poles",))
+    return operations.register_rows_nearby(lk.register())
+
+
+def link_by_code_fragment(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched event identifiers linked to the one register pole that
+    shares their digit fragment, within the wash crew's home district."""
+    t = _tables(spark, folder)
+    crews = read_table(spark, f"{folder}/crews.parquet", "crews")
+    lk = signals.Linked.of(t)
+    parts = []
+    for name, eid in (("washes", "wash_id"), ("inspections", "inspection_id"), ("faults", "fault_id")):
+        df = lk.table(name, unique=True).filter(F.col("asset_id").isNull())
+        crew = F.col("crew") if "crew" in df.columns else F.lit(None).cast("string")
+        parts.append(df.select(F.lit(name).alias("source_table"), F.col(eid).alias("event_id"), "resolved_id", "has_id", crew.alias("crew")))
+    unmatched = materialize(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+    return operations.fragment_links(unmatched, lk.register(), crews)
+
+
+def alias_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """The key bridge extended with legacy identifiers declared by register
+    rows, each with its status."""
+    lk = _linked(spark, folder, ("poles",))
+    return linking.alias_bridge(lk.bridge, linking.legacy_aliases(lk.register()))
+
+
+def priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """High observed-priority poles grouped into one geographic cluster per
+    active crew."""
+    lk = _linked(spark, folder)
+    target = signals.build_signals(lk).target
+    crews = read_table(spark, f"{folder}/crews.parquet", "crews")
+    n = crews.filter(F.col("active")).count()
+    return operations.priority_clusters(target, lk.register(), n)

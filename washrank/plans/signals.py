@@ -33,19 +33,28 @@ class Linked:
     tables: Mapping[str, DataFrame]
     bridge: DataFrame
     settings: Settings = DEFAULT
+    _register: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], settings: Settings = DEFAULT) -> "Linked":
         return cls(tables, linking.bridge_of(tables, settings.ids), settings)
 
     def table(self, name: str, unique: bool = False) -> DataFrame:
+        if name == "poles":
+            return self.register()
         return linking.linked(self.tables, name, self.bridge, unique=unique, rules=self.settings.ids)
 
     def register(self) -> DataFrame:
-        return self.table("poles")
+        """The register with cleaned identifiers, checkpointed once: it is
+        register-sized, read by several steps, and later filters on its
+        derived columns then read stored values instead of re-deriving the
+        cleaning cascade."""
+        if self._register is None:
+            self._register = materialize(linking.linked(self.tables, "poles", self.bridge, rules=self.settings.ids))
+        return self._register
 
     def install_dates(self) -> DataFrame:
-        return linking.pole_install_dates(linking.register_resolved(self.tables, self.settings.ids))
+        return linking.pole_install_dates(self.register())
 
 
 # ---- inspection ages ---------------------------------------------------------
