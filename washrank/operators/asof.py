@@ -57,18 +57,20 @@ def asof_latest(
 
     # 1-2: carry-in from earlier buckets
     right_buckets = r.groupBy("_k", "_b").agg(F.max("_t").alias("_v")).withColumn("_s", F.lit(_SIDE_RIGHT))
+    # Left buckets sort before the right bucket of the same time, so the
+    # running max over preceding rows covers earlier buckets only.
     left_buckets = (
         l.filter(F.col(key).isNotNull() & F.col("_t").isNotNull())
         .select("_k", "_b")
         .distinct()
         .withColumn("_v", F.lit(None).cast("timestamp_ntz"))
-        .withColumn("_s", F.lit(_SIDE_LEFT))
+        .withColumn("_s", F.lit(_SIDE_CARRY))
     )
     wk = Window.partitionBy("_k").orderBy("_b", "_s").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         right_buckets.unionByName(left_buckets)
         .withColumn("_v", F.max("_v").over(wk))
-        .filter((F.col("_s") == _SIDE_LEFT) & F.col("_v").isNotNull())
+        .filter((F.col("_s") == _SIDE_CARRY) & F.col("_v").isNotNull())
         .withColumn("_s", F.lit(_SIDE_CARRY))
         .withColumn("_t", F.lit(None).cast("timestamp_ntz"))
     )
