@@ -34,10 +34,22 @@ class Linked:
     bridge: DataFrame
     settings: Settings = DEFAULT
     _register: DataFrame | None = None
+    _washes: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], settings: Settings = DEFAULT) -> "Linked":
-        return cls(tables, linking.bridge_of(tables, settings.ids), settings)
+        """Link ``tables``; the key bridge is checkpointed once, since every
+        log joins to it."""
+        return cls(tables, materialize(linking.bridge_of(tables, settings.ids)), settings)
+
+    def wash_times(self) -> DataFrame:
+        """(asset_id, washed_at) of every linked, dated wash row,
+        checkpointed: the as-of join reads it twice and the wash debt once
+        more, and recomputing it would clean every identifier again."""
+        if self._washes is None:
+            washes = self.table("washes").filter(F.col("asset_id").isNotNull() & F.col("washed_at").isNotNull())
+            self._washes = materialize(washes.select("asset_id", "washed_at"))
+        return self._washes
 
     def table(self, name: str, unique: bool = False) -> DataFrame:
         if name == "poles":
@@ -59,11 +71,15 @@ class Linked:
 
 # ---- inspection ages ---------------------------------------------------------
 
+def _inspections(lk: Linked) -> DataFrame:
+    """Linked inspections, narrowed and checkpointed: the as-of join reads
+    them twice."""
+    return materialize(lk.table("inspections").select("inspection_id", "asset_id", "inspected_at", "dirt_level"))
+
+
 def latest_prior_wash(lk: Linked) -> DataFrame:
     """Each inspection with the latest wash of its pole at or before it."""
-    insp = lk.table("inspections").select("inspection_id", "asset_id", "inspected_at", "dirt_level")
-    washes = lk.table("washes").select("asset_id", "washed_at")
-    return prior_wash(insp, washes)
+    return prior_wash(_inspections(lk), lk.wash_times())
 
 
 def prior_wash(inspections: DataFrame, washes: DataFrame) -> DataFrame:
@@ -75,9 +91,7 @@ def inspection_ages(lk: Linked) -> DataFrame:
     """Days since the reset of each inspection: the latest prior wash, else
     the pole's latest installation date (which may be later than the
     inspection, giving negative days), else none; with the provenance."""
-    insp = lk.table("inspections").select("inspection_id", "asset_id", "inspected_at", "dirt_level")
-    washes = lk.table("washes").select("asset_id", "washed_at")
-    return ages_of(insp, washes, lk.install_dates(), lk.settings)
+    return ages_of(_inspections(lk), lk.wash_times(), lk.install_dates(), lk.settings)
 
 
 def ages_of(inspections: DataFrame, washes: DataFrame, installs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -226,10 +240,10 @@ def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DE
     """Per pole with a usable inspection: soiling columns, fault columns (0
     when none), ``rate_score``, the blended ``target_score`` and its decile
     ``target_priority``.  Poles with faults but no usable inspection drop
-    out here; see :func:`fault_risk_all_poles`."""
+    out here; see :func:`fault_risk_all_poles`.  ``soiling`` should be
+    materialized: the rank reads it twice."""
     s = settings.scoring
-    base = materialize(soiling)
-    rated = rate_percentile(base, **kw)
+    rated = rate_percentile(soiling, **kw)
     joined = rated.join(risk.select("asset_id", "n_low_faults", "n_critical_faults", "risk_score"), on="asset_id", how="left")
     filled = joined.fillna({"n_low_faults": 0, "n_critical_faults": 0, "risk_score": 0.0})
     target = F.lit(s.rate_weight) * F.coalesce(F.col("rate_score"), F.lit(0.0)) + F.lit(s.risk_weight) * F.coalesce(
@@ -281,8 +295,8 @@ def current_wash_debt(lk: Linked) -> DataFrame:
     whole days from it, else from the installation, to the scoring date."""
     as_of = ntz_literal(lk.settings.as_of)
     last = (
-        lk.table("washes")
-        .filter(F.col("asset_id").isNotNull() & (F.col("washed_at") <= as_of))
+        lk.wash_times()
+        .filter(F.col("washed_at") <= as_of)
         .groupBy("asset_id")
         .agg(F.max("washed_at").cast("timestamp_ntz").alias("last_wash_at"))
     )
@@ -296,9 +310,8 @@ def current_wash_debt(lk: Linked) -> DataFrame:
 def fault_wash_age(lk: Linked) -> DataFrame:
     """Each fault, once per fault id, with the latest wash of its pole at or
     before it, the whole days since, and the fault's severity weight."""
-    faults = lk.table("faults", unique=True).select("fault_id", "asset_id", "fault_at", "fault_level")
-    washes = lk.table("washes").select("asset_id", "washed_at")
-    prior = asof_latest(faults, washes, key="asset_id", left_time="fault_at", right_time="washed_at", out="last_wash_at")
+    faults = materialize(lk.table("faults", unique=True).select("fault_id", "asset_id", "fault_at", "fault_level"))
+    prior = asof_latest(faults, lk.wash_times(), key="asset_id", left_time="fault_at", right_time="washed_at", out="last_wash_at")
     return prior.select(
         "fault_id",
         "asset_id",

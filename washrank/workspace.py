@@ -36,11 +36,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
-
-    Used where a table is read by several jobs (global ranks, bins, folds):
-    the checkpoint survives the loss of executors and fixes the values that
-    all later jobs see.
+    """Cut lineage by writing ``df`` as a Parquet table in a fresh folder of
+    the shared area and reading it back.
+
+    Used where a table is read by several jobs (global ranks, bins, folds,
+    the linked logs of the as-of join): the written table survives the loss
+    of executors, fixes the values every later job sees, and is read back
+    column-pruned with filters pushed into the scan.  Parquet is also much
+    faster to write than an RDD checkpoint.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
