@@ -271,6 +271,11 @@ def priority_target(spark: SparkSession, folder: str) -> DataFrame:
     return signals.build_signals(_linked(spark, folder)).target
 
 
+def approx_priority_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate decile edges (k = 0..10) of the observed priority score."""
+    return signals.approx_deciles(priority_target(spark, folder), "target_score")
+
+
 def fault_risk_all_poles(spark: SparkSession, folder: str) -> DataFrame:
     """Fault risk for every register key."""
     lk = _linked(spark, folder)

@@ -257,6 +257,29 @@ def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DE
     )
 
 
+def approx_deciles(df: DataFrame, value: str, n_bins: int = 10, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantile edges of the non-NULL ``value``: one row per
+    ``k`` = 0..``n_bins`` with ``edge`` near rank k / n_bins x (n - 1).
+
+    One aggregation pass: each task folds its rows into a Greenwald-Khanna
+    sketch and only the sketches are merged, so no global sort or rank is
+    needed.  ``accuracy`` bounds the rank error at n / ``accuracy``.  The
+    end edges are the exact minimum and maximum, computed in the same pass;
+    the sketch edges are monotone, so the edges never decrease with k."""
+    probs = [k / n_bins for k in range(n_bins + 1)]
+    v = F.col(value).cast("double")
+    stats = df.filter(v.isNotNull()).agg(
+        F.percentile_approx(v, probs, accuracy).alias("_edges"), F.min(v).alias("_lo"), F.max(v).alias("_hi")
+    )
+    exploded = stats.select("_lo", "_hi", F.posexplode("_edges").alias("k", "_edge"))
+    edge = (
+        F.when(F.col("k") == 0, F.col("_lo"))
+        .when(F.col("k") == n_bins, F.col("_hi"))
+        .otherwise(F.greatest(F.least(F.col("_edge"), F.col("_hi")), F.col("_lo")))
+    )
+    return exploded.select(F.col("k").cast("int"), edge.alias("edge"))
+
+
 @dataclass
 class Signals:
     ages: DataFrame
