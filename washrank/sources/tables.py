@@ -62,14 +62,29 @@ def coerce(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the default parallelism when its scan
+    yields fewer splits than that.
+
+    A file that cannot be split (one Parquet row group, a compressed CSV)
+    is read by one task, and the identifier cleaning that follows would run
+    on one core.  A scan of many files already has many splits and is
+    returned as it is, so large inputs pay no extra shuffle."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table and coerce its columns."""
+    """Read one table and coerce its columns; a scan with fewer splits than
+    the default parallelism is spread first (see :func:`spread_scan`)."""
     if fmt == "csv":
         schema = T.StructType([T.StructField(c, T.StringType()) for c in DECLARED[name]])
         raw = spark.read.option("header", True).schema(schema).csv(path)
     else:
         raw = spark.read.format(fmt).load(path)
-    return coerce(raw, name)
+    return coerce(spread_scan(raw), name)
 
 
 def read_inputs(spark: SparkSession, folder: str, names=("poles", "washes", "inspections", "faults"), fmt: str = "parquet") -> dict[str, DataFrame]:
