@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from washrank import jobs
-from washrank.plans.oracle import ORACLE_SQL
+from washrank.jobs_sql import ORACLE_SQL
 
 TABLES = ("poles", "washes", "inspections", "faults", "crews")
 

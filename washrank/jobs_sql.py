@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the queries whose result can be
+"""Reference SQL (DuckDB dialect) for the jobs of :mod:`washrank.jobs` whose result can be
 stated exactly.  Each statement reads the input tables registered as views
 under their own names; the tests compare the Spark jobs with it.
 
