@@ -96,15 +96,21 @@ def run_wash_priority(
     write_table(planning.wash_plan(scores, settings.plan), f"{dest}/plan")
     ranking = spark.read.parquet(f"{dest}/ranking")
     plan = spark.read.parquet(f"{dest}/plan")
-    metrics = spark.read.parquet(f"{dest}/metrics")
+    metrics = spark.read.parquet(f"{dest}/metrics").first()
     del keyed
-    counts = ranking.agg(F.count(F.lit(1)).alias("ranked_rows")).crossJoin(
-        plan.agg(F.count(F.lit(1)).alias("planned_rows"), F.max("plan_day").alias("plan_days"))
+    ranked_rows = ranking.count()
+    planned = plan.agg(F.count(F.lit(1)).alias("n"), F.max("plan_day").alias("days")).first()
+    row = (
+        ranked_rows,
+        planned["n"],
+        planned["days"],
+        int(coverage["labeled"]),
+        int(coverage["unlabeled"]),
+        metrics["mae_mean"] if metrics else None,
+        metrics["mae_baseline"] if metrics else None,
     )
-    return counts.select(
-        F.col("ranked_rows").cast("long"),
-        F.col("planned_rows").cast("long"),
-        F.col("plan_days").cast("long"),
-        F.lit(int(coverage["labeled"])).cast("long").alias("labeled"),
-        F.lit(int(coverage["unlabeled"])).cast("long").alias("unlabeled"),
-    ).crossJoin(metrics.select("mae_mean", "mae_baseline"))
+    schema = (
+        "ranked_rows long, planned_rows long, plan_days long, labeled long, unlabeled long, "
+        "mae_mean double, mae_baseline double"
+    )
+    return spark.createDataFrame([row], schema)
