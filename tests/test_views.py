@@ -120,3 +120,64 @@ def test_district_summary_adds_up(spark, sf001):
     totals = summary.agg(F.sum("n_rows"), F.sum("n_labeled")).first()
     assert totals[0] == feats.count()
     assert totals[1] == feats.filter(F.col("target_score").isNotNull()).count()
+
+
+def test_fragment_links_by_hand(spark):
+    register = spark.createDataFrame(
+        [
+            ("123456789", "Surco", True),
+            ("000045678", "Surco", True),
+            ("999945678", "Surco", True),
+            ("777771234", "Lince", True),
+            ("555571234", "Comas", True),
+            (None, "Surco", False),
+        ],
+        "resolved_id string, district string, has_id boolean",
+    )
+    unmatched = spark.createDataFrame(
+        [
+            ("washes", 1, "X23456789Q", True, "C1"),
+            ("washes", 2, "ZZ45678", True, "C1"),
+            ("washes", 3, "Q71234", True, None),
+            ("faults", 4, "ABC", True, None),
+            ("faults", 5, None, False, None),
+        ],
+        "source_table string, event_id long, resolved_id string, has_id boolean, crew string",
+    )
+    crews = spark.createDataFrame([("C1", " surco ")], "crew string, district string")
+    got = {r["event_id"]: (r["fragment"], r["n_candidates"], r["asset_id"]) for r in operations.fragment_links(unmatched, register, crews).collect()}
+    assert got == {
+        1: ("23456789", 0, None),
+        2: ("45678", 0, None),
+        3: ("71234", 0, None),
+    }
+
+
+def test_fragment_links_shared_fragment(spark):
+    register = spark.createDataFrame(
+        [("45678A", "Surco", True), ("45678B", "Surco", True), ("12345C", "Lince", True), ("12345D", "Comas", True)],
+        "resolved_id string, district string, has_id boolean",
+    )
+    unmatched = spark.createDataFrame(
+        [("washes", 1, "X45678", True, "C1"), ("washes", 2, "12345", True, "C1"), ("washes", 3, "12345", True, None), ("washes", 4, "12345", True, "C2")],
+        "source_table string, event_id long, resolved_id string, has_id boolean, crew string",
+    )
+    crews = spark.createDataFrame([("C1", "Surco"), ("C2", "Lince")], "crew string, district string")
+    got = {r["event_id"]: (r["n_candidates"], r["asset_id"]) for r in operations.fragment_links(unmatched, register, crews).collect()}
+    assert got == {1: (2, None), 2: (0, None), 3: (2, None), 4: (1, "12345C")}
+
+
+def test_priority_clusters_split_far_places(spark):
+    register = spark.createDataFrame(
+        [("A", True, -12.10, -77.00), ("B", True, -12.1001, -77.0001), ("C", True, -16.40, -71.50), ("D", True, -16.4001, -71.5001), ("E", True, -12.1, -77.0)],
+        "resolved_id string, has_id boolean, lat double, lon double",
+    )
+    target = spark.createDataFrame(
+        [("A", 0.9, 10), ("B", 0.8, 9), ("C", 0.95, 10), ("D", 0.85, 8), ("E", 0.1, 1)],
+        "asset_id string, target_score double, target_priority long",
+    )
+    got = {r["asset_id"]: r["cluster"] for r in operations.priority_clusters(target, register, 2).collect()}
+    assert set(got) == {"A", "B", "C", "D"}
+    assert got["A"] == got["B"] and got["C"] == got["D"] and got["A"] != got["C"]
+    none = operations.priority_clusters(target.filter("target_priority < 5"), register, 2)
+    assert none.count() == 0 and "cluster" in none.columns

@@ -108,6 +108,10 @@ def priority_clusters(target: DataFrame, register: DataFrame, n_clusters: int, m
     x, y, z = unit_vector(F.col("lat"), F.col("lon"))
     pts = pts.withColumn("_x", x).withColumn("_y", y).withColumn("_z", z)
     vec = VectorAssembler(inputCols=["_x", "_y", "_z"], outputCol="_v").transform(pts)
+    columns = ["asset_id", "lat", "lon", "target_score", "target_priority"]
+    if vec.isEmpty():
+        # k-means cannot fit zero points: no high-priority pole, no cluster.
+        return vec.select(*columns, F.lit(None).cast("int").alias("cluster"))
     k = max(1, int(n_clusters))
     model = KMeans(k=k, seed=seed, featuresCol="_v", predictionCol="cluster").fit(vec)
-    return model.transform(vec).select("asset_id", "lat", "lon", "target_score", "target_priority", F.col("cluster").cast("int"))
+    return model.transform(vec).select(*columns, F.col("cluster").cast("int"))
