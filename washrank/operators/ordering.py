@@ -123,14 +123,16 @@ def order_index(
 ) -> OrderIndex:
     """Build the :class:`OrderIndex` of ``df`` over ``keys``.
 
-    Jobs run: one aggregation to distinct keys (materialized), a count, a
-    bounded sample when more than one range is needed, and the per-range
-    totals.  Nothing larger than the boundary sample reaches the driver.
+    Jobs run: one aggregation to distinct keys (materialized), one pass
+    for the distinct and row counts, and, only when more than one range is
+    needed, a bounded sample and the per-range totals.  Nothing larger
+    than the boundary sample reaches the driver.
     """
     keys = tuple(keys)
     names = [k.name for k in keys]
     grouped = materialize(df.groupBy(*names).agg(F.count(F.lit(1)).alias(COUNT)))
-    n_distinct = grouped.count()
+    stats = grouped.agg(F.count(F.lit(1)).alias("n"), F.sum(COUNT).alias("rows")).first()
+    n_distinct = int(stats["n"])
     n_ranges = max(1, math.ceil(n_distinct / rows_per_range))
     if n_ranges > 1:
         fraction = min(1.0, n_ranges * samples_per_range / n_distinct)
@@ -151,7 +153,10 @@ def order_index(
         bounds = []
         rid = F.lit(0)
     with_range = grouped.withColumn(RANGE, rid)
-    totals = {r[0]: r[1] for r in with_range.groupBy(RANGE).agg(F.sum(COUNT)).collect()}
+    if bounds:
+        totals = {r[0]: r[1] for r in with_range.groupBy(RANGE).agg(F.sum(COUNT)).collect()}
+    else:
+        totals = {0: int(stats["rows"] or 0)}
     offsets, acc = [], 0
     for i in range(len(bounds) + 1):
         offsets.append(acc)
