@@ -31,7 +31,7 @@ def test_bins_with_repeated_edges(spark):
 def test_percentile_and_bins_match_pandas(spark, values):
     df = _frame(spark, values)
     # A tiny range size forces several ranges, so the offsets are exercised.
-    got = {r["id"]: r["pct"] for r in percentile_of(df, "x", "pct", rows_per_range=3).collect()}
+    got = {r["id"]: r["pct"] for r in percentile_of(df, "x", "pct").collect()}
     s = pd.Series(values, dtype="float64")
     want = s.rank(pct=True)
     for i, w in want.items():
@@ -39,7 +39,7 @@ def test_percentile_and_bins_match_pandas(spark, values):
             assert got[i] is None
         else:
             assert abs(got[i] - w) < 1e-12
-    binned = {r["id"]: r["b"] for r in quantile_bins(df, "x", "b", rows_per_range=3).collect()}
+    binned = {r["id"]: r["b"] for r in quantile_bins(df, "x", "b").collect()}
     known = s.dropna()
     if known.nunique() >= 2:
         ref = pd.qcut(s, 10, labels=False, duplicates="drop") + 1
@@ -50,7 +50,7 @@ def test_percentile_and_bins_match_pandas(spark, values):
 def test_positions_are_dense_and_ordered(spark):
     rows = [("b", 2.0), ("a", 2.0), ("a", 2.0), (None, 2.0), ("c", None), ("d", 5.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    out = positions(df, [SortKey("v", descending=True), SortKey("k")], rows_per_range=2, chunk=1).collect()
+    out = positions(df, [SortKey("v", descending=True), SortKey("k")]).collect()
     got = sorted((r["position"], r["k"], r["v"]) for r in out)
     assert got == [(1, "d", 5.0), (2, "a", 2.0), (3, "a", 2.0), (4, "b", 2.0), (5, None, 2.0), (6, "c", None)]
 
@@ -58,7 +58,7 @@ def test_positions_are_dense_and_ordered(spark):
 def test_edges_follow_linear_interpolation(spark):
     values = [0.1 * i for i in range(23)] + [0.7, 0.7]
     df = _frame(spark, values)
-    idx = order_index(df.select("x"), [SortKey("x")], rows_per_range=5)
+    idx = order_index(df.select("x"), [SortKey("x")])
     edges = linear_quantile_edges(idx, 10)
     want = pd.Series(values).quantile(np.linspace(0, 1, 11)).tolist()
     assert edges == want

@@ -3,10 +3,10 @@
 Spark's ``percent_rank`` or ``row_number`` over an unpartitioned window
 moves every row into one task.  Here the rows are first collapsed to
 distinct sort keys with their multiplicity (a group of copies becomes one
-row), the keys are cut into ordered ranges at boundaries sampled once, and
-a running count inside each range plus a per-range offset gives, for every
-distinct key, the number of rows strictly before it.  Boundaries only
-balance the work; the answer is exact whatever they are.
+row) and stored in global order by range partitioning.  A running count
+inside each stored partition plus the rows of the earlier partitions gives,
+for every distinct key, the number of rows strictly before it.  One plan
+serves every size.
 
 From that index follow the average-rank percentile, the order statistics
 and hence interpolated quantile edges, and dense row positions.
@@ -21,11 +21,11 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from washrank.operators.numbering import PARTITION, number_rows, partition_of, partition_offsets, stored_in_order
 from washrank.workspace import materialize
 
 COUNT = "_cnt"
 BELOW = "_n_below"
-RANGE = "_range"
 
 
 @dataclass(frozen=True)
@@ -42,44 +42,6 @@ class SortKey:
             return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
         return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
 
-    def after(self, value) -> Column:
-        """The column sorts strictly after the literal ``value``."""
-        c = F.col(self.name)
-        if value is None:
-            return F.lit(False) if self.nulls_last else c.isNotNull()
-        beyond = (c < F.lit(value)) if self.descending else (c > F.lit(value))
-        if self.nulls_last:
-            return c.isNull() | beyond
-        return c.isNotNull() & beyond
-
-    def same(self, value) -> Column:
-        c = F.col(self.name)
-        return c.isNull() if value is None else F.coalesce(c == F.lit(value), F.lit(False))
-
-
-def _after_row(keys: Sequence[SortKey], row: Sequence) -> Column:
-    """Lexicographic 'sorts strictly after' against a boundary row."""
-    expr = F.lit(False)
-    prefix_equal = F.lit(True)
-    for key, value in zip(keys, row):
-        expr = expr | (prefix_equal & key.after(value))
-        prefix_equal = prefix_equal & key.same(value)
-    return expr
-
-
-def _range_id(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    """Index of the range a key falls in: the number of boundaries it sorts
-    after, found by a binary search written as nested CASE expressions."""
-
-    def search(lo: int, hi: int) -> Column:
-        # answer lies in [lo, hi]; bounds[i] separates range i from i + 1
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_after_row(keys, bounds[mid]), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
 
 @dataclass
 class OrderIndex:
@@ -114,63 +76,30 @@ class OrderIndex:
         return out
 
 
-def order_index(
-    df: DataFrame,
-    keys: Sequence[SortKey],
-    rows_per_range: int = 2_000_000,
-    samples_per_range: int = 20,
-    seed: int = 7,
-) -> OrderIndex:
-    """Build the :class:`OrderIndex` of ``df`` over ``keys``.
-
-    Jobs run: one aggregation to distinct keys (materialized), one pass
-    for the distinct and row counts, and, only when more than one range is
-    needed, a bounded sample and the per-range totals.  Nothing larger
-    than the boundary sample reaches the driver.
-    """
+def order_index(df: DataFrame, keys: Sequence[SortKey]) -> OrderIndex:
+    """Build the :class:`OrderIndex` of ``df`` over ``keys``: one aggregation
+    to distinct keys, stored in order, and one small sum per partition."""
     keys = tuple(keys)
     names = [k.name for k in keys]
-    grouped = materialize(df.groupBy(*names).agg(F.count(F.lit(1)).alias(COUNT)))
-    stats = grouped.agg(F.count(F.lit(1)).alias("n"), F.sum(COUNT).alias("rows")).first()
-    n_distinct = int(stats["n"])
-    n_ranges = max(1, math.ceil(n_distinct / rows_per_range))
-    if n_ranges > 1:
-        fraction = min(1.0, n_ranges * samples_per_range / n_distinct)
-        sample = (
-            grouped.sample(withReplacement=False, fraction=fraction, seed=seed)
-            .select(*names)
-            .orderBy(*[k.order() for k in keys])
-            .collect()
-        )
-        step = len(sample) / n_ranges
-        bounds = []
-        for i in range(1, n_ranges):
-            row = tuple(sample[min(len(sample) - 1, int(i * step))])
-            if not bounds or bounds[-1] != row:
-                bounds.append(row)
-        rid = _range_id(keys, bounds) if bounds else F.lit(0)
-    else:
-        bounds = []
-        rid = F.lit(0)
-    with_range = grouped.withColumn(RANGE, rid)
-    if bounds:
-        totals = {r[0]: r[1] for r in with_range.groupBy(RANGE).agg(F.sum(COUNT)).collect()}
-    else:
-        totals = {0: int(stats["rows"] or 0)}
-    offsets, acc = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(acc)
-        acc += int(totals.get(i, 0))
-    w = Window.partitionBy(RANGE).orderBy(*[k.order() for k in keys]).rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col(RANGE) + 1)
-    table = with_range.withColumn(BELOW, offset + F.coalesce(F.sum(COUNT).over(w), F.lit(0))).drop(RANGE)
-    return OrderIndex(materialize(table), keys, acc, n_distinct)
-
-
-def percentile_rank(df: DataFrame, value: str, out: str, **kw) -> DataFrame:
+    order = [k.order() for k in keys]
+    grouped = df.groupBy(*names).agg(F.count(F.lit(1)).alias(COUNT))
+    stored = stored_in_order(grouped, order).withColumn(PARTITION, partition_of())
+    stats = stored.agg(F.count(F.lit(1)).alias("n"), F.sum(COUNT).alias("rows")).first()
+    offsets = partition_offsets(stored, F.col(COUNT))
+    earlier = Window.partitionBy(PARTITION).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    below = F.col("_before") + F.coalesce(F.sum(COUNT).over(earlier), F.lit(0))
+    table = (
+        stored.join(F.broadcast(offsets), PARTITION)
+        .withColumn(BELOW, below)
+        .select(*names, COUNT, BELOW)
+    )
+    return OrderIndex(materialize(table), keys, int(stats["rows"] or 0), int(stats["n"]))
+
+
+def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out``: the average-rank percentile of ``value`` among the
     non-NULL values of ``df``, ascending, in (0, 1]; NULL stays NULL."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)], **kw)
+    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
     pct = idx.percentile().withColumnRenamed("pct", out)
     return df.join(pct, on=value, how="left")
 
@@ -215,23 +144,18 @@ def bin_by_edges(col: Column, edges: Sequence[float]) -> Column:
     return F.when(col.isNull(), F.lit(None).cast("long")).otherwise(F.greatest(F.lit(1), below).cast("long"))
 
 
-def decile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10, **kw) -> DataFrame:
+def decile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10) -> DataFrame:
     """Add ``out``: the quantile bin (1..n_bins, fewer when edges repeat) of
     ``value`` over its non-NULL values."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)], **kw)
+    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
     edges = linear_quantile_edges(idx, n_bins)
     return df.withColumn(out, bin_by_edges(F.col(value), edges))
 
 
-def positions(df: DataFrame, keys: Sequence[SortKey], out: str = "position", chunk: int = 100_000, **kw) -> DataFrame:
-    """Every row of ``df`` with ``out``: its 1-based position in the order of
-    ``keys``.  Rows equal in all key columns are interchangeable; pass every
-    column that matters as a key.  Copies are expanded in chunks so that a
-    large group of identical rows spreads over many tasks."""
+def positions(df: DataFrame, keys: Sequence[SortKey], out: str = "position") -> DataFrame:
+    """The key columns of every row of ``df`` with ``out``: its 1-based place
+    in the order of ``keys``.  Rows equal in all key columns are
+    interchangeable; pass every column that matters as a key."""
     keys = tuple(keys)
-    names = [k.name for k in keys]
-    idx = order_index(df.select(*names), keys, **kw)
-    from washrank.operators.expand import expand_counts
-
-    expanded = expand_counts(idx.table, COUNT, "_copy", chunk=chunk)
-    return expanded.select(*names, (F.col(BELOW) + F.col("_copy")).cast("long").alias(out))
+    numbered = number_rows(df.select(*[k.name for k in keys]), [k.order() for k in keys], out)
+    return numbered.withColumn(out, (F.col(out) + 1).cast("long"))

@@ -186,17 +186,27 @@ def fault_counts(faults_linked: DataFrame, settings: Settings = DEFAULT) -> Data
     )
 
 
-def percentile_of(df: DataFrame, value: str, out: str, **kw) -> DataFrame:
+def percentile_of(df: DataFrame, value: str, out: str, salts: int = 16) -> DataFrame:
     """``df`` with ``out``: the average-rank percentile of ``value`` among its
-    non-NULL values (``df`` should be materialized: it is read twice)."""
-    key = "_rank_key"
-    keyed = df.withColumn(key, F.col(value))
-    idx = order_index(keyed.select(key).filter(F.col(key).isNotNull()), [SortKey(key)], **kw)
-    pct = idx.percentile().withColumnRenamed("pct", out)
-    return keyed.join(pct, on=key, how="left").drop(key)
+    non-NULL values (``df`` should be materialized: it is read twice).
+
+    A few values may hold most rows, so the join back goes by value and salt:
+    the percentile of each distinct value is repeated once per salt.  Rows
+    without a value get salts of their own and match nothing.
+    """
+    key, salt = "_rank_key", "_rank_salt"
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
+    keyed = df.withColumn(key, F.col(value)).withColumn(salt, spread)
+    idx = order_index(keyed.select(key).filter(F.col(key).isNotNull()), [SortKey(key)])
+    pct = (
+        idx.percentile()
+        .withColumnRenamed("pct", out)
+        .withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
+    )
+    return keyed.join(pct, on=[key, salt], how="left").drop(key, salt)
 
 
-def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT, **kw) -> DataFrame:
+def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per pole with a fault: counts, the sum of time-decayed severities
     (undated faults add 0) and ``risk_score``, the percentile of that sum
     among these poles; all 0 when no sum is positive."""
@@ -208,7 +218,7 @@ def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT, **kw) ->
         F.coalesce(F.sum("decayed"), F.lit(0.0)).alias("decayed_sum"),
     )
     per_pole = materialize(per_pole.withColumn("_q", quantise(F.col("decayed_sum"))))
-    ranked = percentile_of(per_pole, "_q", "risk_score", **kw)
+    ranked = percentile_of(per_pole, "_q", "risk_score")
     any_positive = per_pole.filter(F.col("_q") > 0).limit(1).count() > 0
     risk = F.col("risk_score") if any_positive else F.lit(0.0)
     return ranked.select(
@@ -222,35 +232,35 @@ def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT, **kw) ->
 
 # ---- target ----------------------------------------------------------------------
 
-def rate_percentile(soiling: DataFrame, **kw) -> DataFrame:
+def rate_percentile(soiling: DataFrame) -> DataFrame:
     """Soiling rows with ``rate_score``, the percentile of the slope among
     non-NULL slopes."""
-    return percentile_of(soiling, "slope", "rate_score", **kw)
+    return percentile_of(soiling, "slope", "rate_score")
 
 
-def quantile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10, **kw) -> DataFrame:
+def quantile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10) -> DataFrame:
     """``df`` with ``out``: the 1-based quantile bin of ``value`` (edges at
     0, 1/n, ..., 1 with linear interpolation; repeated edges kept once)."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)], **kw)
+    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
     edges = linear_quantile_edges(idx, n_bins)
     return df.withColumn(out, bin_by_edges(F.col(value), edges))
 
 
-def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DEFAULT, **kw) -> DataFrame:
+def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Per pole with a usable inspection: soiling columns, fault columns (0
     when none), ``rate_score``, the blended ``target_score`` and its decile
     ``target_priority``.  Poles with faults but no usable inspection drop
     out here; see :func:`fault_risk_all_poles`.  ``soiling`` should be
     materialized: the rank reads it twice."""
     s = settings.scoring
-    rated = rate_percentile(soiling, **kw)
+    rated = rate_percentile(soiling)
     joined = rated.join(risk.select("asset_id", "n_low_faults", "n_critical_faults", "risk_score"), on="asset_id", how="left")
     filled = joined.fillna({"n_low_faults": 0, "n_critical_faults": 0, "risk_score": 0.0})
     target = F.lit(s.rate_weight) * F.coalesce(F.col("rate_score"), F.lit(0.0)) + F.lit(s.risk_weight) * F.coalesce(
         F.col("risk_score"), F.lit(0.0)
     )
     scored = materialize(filled.withColumn("target_score", target))
-    binned = quantile_bins(scored, "target_score", "target_priority", s.n_bins, **kw)
+    binned = quantile_bins(scored, "target_score", "target_priority", s.n_bins)
     return binned.select(
         "asset_id", "slope", "n_inspections", "dirt_mean", "max_days_since_reset", "n_low_faults", "n_critical_faults",
         "risk_score", "rate_score", "target_score", "target_priority",
@@ -288,12 +298,12 @@ class Signals:
     target: DataFrame
 
 
-def build_signals(lk: Linked, **kw) -> Signals:
+def build_signals(lk: Linked) -> Signals:
     """Inspection ages, soiling rate, fault risk and the priority target."""
     ages = inspection_ages(lk)
     soiling = materialize(soiling_rate(usable_inspections(ages, lk.settings)))
-    risk = fault_risk(lk.table("faults"), lk.settings, **kw)
-    target = priority_target(soiling, risk, lk.settings, **kw)
+    risk = fault_risk(lk.table("faults"), lk.settings)
+    target = priority_target(soiling, risk, lk.settings)
     return Signals(ages, soiling, risk, target)
 
 
