@@ -213,7 +213,8 @@ def near_duplicates(
             yield batch.drop(columns="text").assign(shingles=[s.tobytes() for s in sets])[right]
 
     schema = "component long, node long, copies long, block int, last int, shingles binary"
-    source = texts.join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    # How many texts are wanted follows the data, so they are never broadcast.
+    source = texts.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")))
     source = source.select("component", "node", "copies", "block", "last", "text")
     sets = source.mapInPandas(read, schema)
     other = F.explode(F.sequence(F.lit(0), F.col("last")))
