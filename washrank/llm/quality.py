@@ -16,7 +16,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washrank.llm.characters import TERMS, pair_counts
@@ -82,26 +82,19 @@ def labelled_counts(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[np
     return counts, rows["label"].to_numpy(dtype=np.float32)
 
 
-def score_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    label_col: str = "quality",
-    sample: int = 4096,
-    threshold: float = 0.3,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``score`` (0 to 1, higher means
-    label 1 is likelier) and ``predicted`` (1 from ``threshold`` on).
+def quality_score(
+    docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample: int = 4096, id_col: str = "doc_id", text_col: str = "text"
+) -> Column:
+    """Fit the model and return a column expression over ``docs``: the score of
+    each whole text, 0 to 1, higher when label 1 is likelier.
 
     ``labels`` gives ``doc_id`` and a 0/1 label; the model is fitted on at most
-    ``sample`` of its rows.  Whole texts are read.  NULL texts count as empty;
-    texts without any character pair, and every text when no label is usable,
-    get a score too.  An empty table gives an empty result.
+    ``sample`` of its rows.  NULL texts count as empty; texts without any
+    character pair, and every text when no label is usable, get a score too.
     """
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
     known = labels.select("doc_id", F.col(label_col).cast("int").alias("label"))
-    model = fit_neighbours(*labelled_counts(texts, known, sample))
+    model = fit_neighbours(*labelled_counts(docs.select(F.col(id_col).alias("doc_id"), text.alias("text")), known, sample))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -109,5 +102,13 @@ def score_quality(
             parts = [shared.value.score(pair_counts(batch[i : i + 512])) for i in range(0, len(batch), 512)]
             yield pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
 
-    scored = texts.withColumn("score", F.pandas_udf(score, "double")("text")).drop("text")
+    return F.pandas_udf(score, "double")(text)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, id_col: str = "doc_id", **fit) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``score`` (see
+    :func:`quality_score`, which takes the further arguments) and
+    ``predicted`` (1 from ``threshold`` on).  An empty table stays empty."""
+    score = quality_score(docs, labels, id_col=id_col, **fit)
+    scored = docs.select(F.col(id_col).alias("doc_id"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
