@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from washrank.llm.exact_dedup import duplicate_groups
 from washrank.llm.jaccard import near_duplicates
 from washrank.llm.packing import pack_documents
-from washrank.llm.quality import score_quality
+from washrank.llm.quality import quality_score
 from washrank.workspace import materialize
 
 
@@ -24,8 +24,7 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _keep(docs, scored.filter("predicted = 1"))
+    return docs.filter(quality_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")) >= 0.3)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
