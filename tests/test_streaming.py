@@ -66,6 +66,18 @@ def test_refresh_resumes_without_loss_or_repeats(spark, tables):
     assert len(full) == n_events
 
 
+def test_refresh_links_rows_logged_later_in_the_same_window(spark, tables):
+    dest = tempfile.mkdtemp(prefix="refresh-later-")
+    cut = F.lit("2024-03-01 00:00:00").cast("timestamp_ntz")
+    logs = ("washes", "inspections", "faults")
+    early = {n: t.filter(F.col("logged_at") < cut) if n in logs else t for n, t in tables.items()}
+    refresh_links(spark, early, dest)
+    ids = [(r[0], r[1]) for r in refresh_links(spark, tables, dest).select("source_table", "event_id").collect()]
+    every = {(t, r[0]) for t, e in zip(logs, ("wash_id", "inspection_id", "fault_id")) for r in tables[t].select(e).distinct().collect()}
+    assert len(ids) == len(set(ids))
+    assert set(ids) == every
+
+
 def test_keyed_merge_is_idempotent(spark, tables):
     dest = tempfile.mkdtemp(prefix="merge-")
     washes = tables["washes"]
