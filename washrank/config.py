@@ -168,6 +168,7 @@ class Settings:
     """Everything a run needs; one scoring date for the whole run."""
 
     as_of: dt.datetime = dt.datetime(2025, 7, 1)
+    tables: tuple[TableDef, ...] = TABLES
     ids: IdRules = field(default_factory=IdRules)
     scoring: ScoringRules = field(default_factory=ScoringRules)
     model: ModelRules = field(default_factory=ModelRules)

@@ -42,6 +42,9 @@ def recency_weight(days: Column, decay_days: float) -> Column:
     return F.exp(-clipped.cast("double") / F.lit(float(decay_days)))
 
 
-def month_start(col: Column) -> Column:
-    """First instant of the calendar month of a wall-clock time."""
-    return F.date_trunc("month", ntz(col)).cast("timestamp_ntz")
+def period_start(unit: str, col: Column) -> Column:
+    """First instant of the calendar ``unit`` (day, week, month, quarter or
+    year) of a wall-clock time, through a plain date, so the session time zone
+    never shifts it."""
+    date = ntz(col).cast("date")
+    return (date if unit == "day" else F.trunc(date, unit)).cast("timestamp_ntz")

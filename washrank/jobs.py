@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from washrank.config import TABLES, TableDef
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
 from washrank.plans import features, linking, model, operations, planning, quality, signals
@@ -21,9 +22,16 @@ from washrank.workspace import fresh_dir, materialize
 
 _ALL = ("poles", "washes", "inspections", "faults")
 
+#: Session setting: spread each input over so many partitions after its scan.
+SCAN_PARTITIONS = "washrank.scan.partitions"
+
+#: The four tables and the repair orders, which name their poles in columns of their own.
+WITH_REPAIRS = TABLES + (TableDef("repairs", ("pole_ref", "plate", "old_ref"), "repair_id", "repaired_at"),)
+
 
 def _tables(spark: SparkSession, folder: str, names=_ALL):
-    return read_inputs(spark, folder, names)
+    spread = spark.conf.get(SCAN_PARTITIONS, None)
+    return read_inputs(spark, folder, names, partitions=int(spread) if spread else None)
 
 
 def _raw_codes(tables) -> DataFrame:
@@ -305,10 +313,18 @@ def _features_of(spark: SparkSession, folder: str):
     return lk, sig, feats
 
 
+def _state_of(spark: SparkSession, folder: str) -> tuple:
+    """A fingerprint of the names, sizes and times of the input files."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = F.struct(F.count(F.lit(1)), F.sum(file.cast("decimal(38,0)")))
+    return tuple(spark.read.parquet(f"{folder}/{name}.parquet").agg(state).first()[0] for name in _ALL)
+
+
 def _trained(spark: SparkSession, folder: str):
     """Features and the model trained on them, kept for the life of the
-    SparkContext so that the jobs that read one model fit it once."""
-    key = (spark.sparkContext.applicationId, folder)
+    SparkContext so that the jobs that read one model fit it once.  Changed
+    input files mean a new model."""
+    key = (spark.sparkContext.applicationId, folder, _state_of(spark, folder))
     if key not in _TRAINED:
         lk, sig, feats = _features_of(spark, folder)
         _TRAINED[key] = (sig, feats, model.train(feats))
@@ -372,7 +388,7 @@ def fold_errors(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Split counts per feature of the final model."""
     trained = _trained(spark, folder)[2]
-    return model.feature_importance(spark, trained.model, fresh_dir(spark, "model"))
+    return model.feature_importance(spark, trained.model, fresh_dir(spark, "model"), trained.rules)
 
 
 def score_all_poles(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,6 +423,17 @@ def full_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return planning.full_ranking(_scores(spark, folder))
 
 
+def plan_by_crew(spark: SparkSession, folder: str) -> DataFrame:
+    """The wash plan split across the active crews, home districts first."""
+    return planning.plan_by_crew(full_ranking(spark, folder), read_table(spark, f"{folder}/crews.parquet", "crews"))
+
+
+def link_defined_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The four tables and the repair orders linked to the register."""
+    tables = _tables(spark, folder, _ALL + ("repairs",))
+    return linking.consolidated_rows(linking.consolidate(tables, definitions=WITH_REPAIRS), WITH_REPAIRS)
+
+
 def run_wash_priority(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job, written under a fresh folder of the shared work area;
     returns its one-row summary."""

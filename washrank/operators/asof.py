@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from washrank.functions.temporal import period_start
+
 _SIDE_CARRY, _SIDE_RIGHT, _SIDE_LEFT = 0, 1, 2
 
 
@@ -46,12 +48,12 @@ def asof_latest(
     salt = F.concat(F.lit(" unkeyed#"), F.pmod(F.xxhash64(*[F.col(c) for c in left_cols]), F.lit(salt_buckets)).cast("string"))
     lkey = F.when(F.col(key).isNull() | F.col(left_time).isNull(), salt).otherwise(F.col(key))
     lt = F.col(left_time).cast("timestamp_ntz")
-    lb = F.date_trunc(bucket, lt).cast("timestamp_ntz")
+    lb = period_start(bucket, lt)
 
     r = (
         right.select(F.col(key).alias("_k"), F.col(right_time).cast("timestamp_ntz").alias("_t"))
         .filter(F.col("_k").isNotNull() & F.col("_t").isNotNull())
-        .withColumn("_b", F.date_trunc(bucket, F.col("_t")).cast("timestamp_ntz"))
+        .withColumn("_b", period_start(bucket, F.col("_t")))
     )
     l = left.withColumn("_k", lkey).withColumn("_t", lt).withColumn("_b", lb)
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from washrank.config import DEFAULT, Settings
+from washrank.config import DEFAULT, REGISTER, Settings
 from washrank.functions.temporal import elapsed_days, ntz_literal
+from washrank.sources.tables import column_or_null
 
 
 def impute_by_group(df: DataFrame, value: str, groups: tuple[str, ...]) -> DataFrame:
@@ -81,15 +82,15 @@ def impute_slope(register: DataFrame, target: DataFrame, settings: Settings = DE
 def build_features(register: DataFrame, target: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """One feature row per register row: context columns, ages, the filled
     slope with its flags, fault and inspection counts (0 where missing) and
-    the observed ``target_score`` (NULL where the pole has none)."""
+    the observed ``target_score`` (NULL where the pole has none).  Context
+    columns that the register lacks are left out; without installation dates
+    every age is NULL."""
     as_of = ntz_literal(settings.as_of)
     rows = impute_slope(register, target, settings)
     return rows.select(
         "asset_id",
-        "district",
-        "asset_type",
-        "grid",
-        elapsed_days(F.col("installed_at"), as_of).alias("age_days"),
+        *[c for c in ("district", "asset_type", "grid") if c in rows.columns],
+        elapsed_days(column_or_null(rows, REGISTER, "installed_at"), as_of).alias("age_days"),
         F.col("max_days_since_reset").cast("long").alias("wash_debt_days"),
         "slope",
         "slope_imputed",

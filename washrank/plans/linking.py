@@ -15,8 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from washrank.config import DEFAULT, EVENT_TABLES, REGISTER, TABLES, IdRules, table_def
+from washrank.config import DEFAULT, EVENT_TABLES, REGISTER, TABLES, IdRules, TableDef, table_def
 from washrank.functions.identifiers import normalize_id, rule_label, rule_number, rule_value
+from washrank.sources.tables import check_inputs, column_or_null, known_tables
 
 # Prefix of the stand-in join key of rows with no identifier.  It holds a
 # space, which cleaning always removes, so it never equals a real key.
@@ -75,7 +76,9 @@ def resolve_table(df: DataFrame, name: str, rules: IdRules = DEFAULT.ids) -> Dat
     return resolve_ids(df, table_def(name).id_columns, rules)
 
 
-def canonical_ids(register: DataFrame, rules: IdRules = DEFAULT.ids) -> DataFrame:
+def canonical_ids(
+    register: DataFrame, rules: IdRules = DEFAULT.ids, id_columns: tuple[str, ...] = table_def(REGISTER).id_columns
+) -> DataFrame:
     """The key bridge: distinct non-NULL register identifiers, each mapped to
     itself.  Unrecognised and generic identifiers are valid keys.
 
@@ -83,7 +86,7 @@ def canonical_ids(register: DataFrame, rules: IdRules = DEFAULT.ids) -> DataFram
     pairs, so the cascade runs once per distinct pair and works on plain
     columns after that aggregation.
     """
-    present = [c for c in table_def(REGISTER).id_columns if c in register.columns]
+    present = [c for c in id_columns if c in register.columns]
     pairs = register.select(*[normalize_id(F.col(c), rules).alias(c) for c in present]).distinct()
     resolved = resolve_ids(pairs, tuple(present), rules, normalized=True)
     # The key is declared non-nullable (coalesce with a literal), so the
@@ -144,18 +147,29 @@ def linked(tables: Mapping[str, DataFrame], name: str, bridge: DataFrame | None
     return attach_asset_id(resolve_table(df, name, rules), bridge)
 
 
-def consolidate(tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.ids) -> dict[str, DataFrame]:
-    """Every known table with its cleaned identifiers and ``asset_id``; the
-    original columns are kept and no row is dropped."""
-    bridge = bridge_of(tables, rules)
-    return {t.name: linked(tables, t.name, bridge, rules=rules) for t in TABLES if tables.get(t.name) is not None}
-
-
-def consolidated_rows(keyed: Mapping[str, DataFrame]) -> DataFrame:
+def consolidate(
+    tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.ids, definitions: tuple[TableDef, ...] = TABLES
+) -> dict[str, DataFrame]:
+    """Every table that has a definition, with its cleaned identifiers and
+    ``asset_id``; the original columns are kept and no row is dropped.  Other
+    tables are skipped with a warning.  Fails when the register is missing or
+    a table has none of its candidate identifier columns."""
+    tables = known_tables(tables, definitions)
+    check_inputs(tables, definitions)
+    columns = {t.name: t.id_columns for t in definitions if tables.get(t.name) is not None}
+    bridge = canonical_ids(tables[REGISTER], rules, columns[REGISTER])
+    resolved = {name: resolve_ids(tables[name], ids, rules) for name, ids in columns.items()}
+    return {
+        name: df.withColumn("asset_id", F.col("resolved_id")) if name == REGISTER else attach_asset_id(df, bridge)
+        for name, df in resolved.items()
+    }
+
+
+def consolidated_rows(keyed: Mapping[str, DataFrame], definitions: tuple[TableDef, ...] = TABLES) -> DataFrame:
     """All keyed tables stacked: source table, event id, resolved id, its
     source column and asset id."""
     parts = []
-    for t in TABLES:
+    for t in definitions:
         df = keyed.get(t.name)
         if df is None:
             continue
@@ -204,7 +218,7 @@ def pole_install_dates(register: DataFrame) -> DataFrame:
     return (
         register.filter(F.col("has_id"))
         .groupBy(present_key().alias("asset_id"))
-        .agg(F.max("installed_at").cast("timestamp_ntz").alias("installed_at"), F.count(F.lit(1)).alias("n_register_rows"))
+        .agg(F.max(column_or_null(register, REGISTER, "installed_at")).cast("timestamp_ntz").alias("installed_at"), F.count(F.lit(1)).alias("n_register_rows"))
     )
 
 
@@ -216,7 +230,7 @@ def duplicate_register_ids(register: DataFrame) -> DataFrame:
         .groupBy(present_key().alias("asset_id"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("installed_at").alias("n_install_dates"),
+            F.count_distinct(column_or_null(register, REGISTER, "installed_at")).alias("n_install_dates"),
             F.count_distinct("code").alias("n_spellings"),
         )
         .filter(F.col("n_rows") >= 2)

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from washrank.config import DEFAULT, Settings
-from washrank.functions.temporal import month_start
+from washrank.functions.temporal import period_start
 from washrank.operators.geo import nearest_within, unit_vector, valid_position
 
 
 def crew_monthly_washes(washes_linked: DataFrame) -> DataFrame:
     """Per raw crew name and calendar month of the wash: washes, washes
     linked to a register pole, and distinct poles."""
-    return washes_linked.groupBy(F.col("crew"), month_start(F.col("washed_at")).alias("month")).agg(
+    return washes_linked.groupBy(F.col("crew"), period_start("month", F.col("washed_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_washes"),
         F.count("asset_id").alias("n_linked"),
         F.count_distinct("asset_id").alias("n_poles"),
@@ -27,7 +27,7 @@ def crew_monthly_washes(washes_linked: DataFrame) -> DataFrame:
 def fault_risk_cost(risk: DataFrame, cost_per_weight: float = 1000.0) -> DataFrame:
     """Fault risk in money: the time-decayed severity sum (a critical fault
     weighs three low ones, older faults less) times the cost of one unit of
-    weight, plus the cost at the pole's risk percentile of the fleet."""
+    weight."""
     return risk.select(
         "asset_id",
         "n_low_faults",

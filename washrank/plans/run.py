@@ -30,16 +30,15 @@ def consolidate_to(spark: SparkSession, tables: Mapping[str, DataFrame], dest: s
     Returns the keyed tables read back from the written output, so later
     steps start from files rather than from the whole lineage.
     """
-    tables = known_tables(tables)
-    check_inputs(tables)
+    tables = known_tables(tables, settings.tables)
+    check_inputs(tables, settings.tables)
     write_table(validate_inputs(spark, tables), f"{dest}/reports/validation")
-    keyed = linking.consolidate(tables, settings.ids)
+    keyed = linking.consolidate(tables, settings.ids, settings.tables)
     written = {}
-    for t in TABLES:
-        if t.name in keyed:
-            path = f"{dest}/keyed/{t.name}"
-            write_table(keyed[t.name], path)
-            written[t.name] = spark.read.parquet(path)
+    for name, df in keyed.items():
+        path = f"{dest}/keyed/{name}"
+        write_table(df, path)
+        written[name] = spark.read.parquet(path)
     write_table(quality.id_format_report(written, settings.ids), f"{dest}/reports/id_formats")
     write_table(quality.id_profile(written), f"{dest}/reports/id_profile")
     rates = quality.match_rate(written)
@@ -90,7 +89,7 @@ def run_wash_priority(
     trained.model.write().overwrite().save(f"{dest}/model/pipeline")
     write_table(trained.summary(spark), f"{dest}/metrics")
     write_table(trained.folds(spark), f"{dest}/fold_errors")
-    write_table(model.feature_importance(spark, trained.model, f"{dest}/model", settings.model), f"{dest}/importance")
+    write_table(model.feature_importance(spark, trained.model, f"{dest}/model", trained.rules), f"{dest}/importance")
     scores = model.score(feats, trained.model, settings)
     write_table(planning.full_ranking(scores), f"{dest}/ranking")
     write_table(planning.wash_plan(scores, settings.plan), f"{dest}/plan")

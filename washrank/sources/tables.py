@@ -11,11 +11,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from washrank.config import REGISTER, TABLES, table_def
+from washrank.config import REGISTER, TABLES, TableDef, table_def
 from washrank.functions.identifiers import as_text
 
 log = logging.getLogger(__name__)
@@ -62,39 +61,42 @@ def coerce(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the default parallelism when its scan
-    yields fewer splits than that.
+def column_or_null(df: DataFrame, table: str, column: str) -> Column:
+    """``column`` of ``df``, or a NULL of its declared type when absent."""
+    return F.col(column) if column in df.columns else F.lit(None).cast(DECLARED[table][column])
 
-    A file that cannot be split (one Parquet row group, a compressed CSV)
-    is read by one task, and the identifier cleaning that follows would run
-    on one core.  A scan of many files already has many splits and is
-    returned as it is, so large inputs pay no extra shuffle."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
 
+def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet", partitions: int | None = None) -> DataFrame:
+    """Read one table and coerce its columns.
 
-def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one table and coerce its columns; a scan with fewer splits than
-    the default parallelism is spread first (see :func:`spread_scan`)."""
+    CSV columns are found by their header names, whatever their order; an
+    empty cell is NULL and other text stays exact, line breaks included.
+    ``partitions`` spreads the rows over that many partitions right after the
+    scan, which helps with few files that cannot be split (one Parquet row
+    group, a CSV)."""
     if fmt == "csv":
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in DECLARED[name]])
-        raw = spark.read.option("header", True).schema(schema).csv(path)
+        options = {"header": True, "multiLine": True, "escape": '"', "inferSchema": False}
+        text = spark.read.options(**options).csv(path)
+        raw = text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
     else:
         raw = spark.read.format(fmt).load(path)
-    return coerce(spread_scan(raw), name)
+    return coerce(raw.repartition(partitions) if partitions else raw, name)
 
 
-def read_inputs(spark: SparkSession, folder: str, names=("poles", "washes", "inspections", "faults"), fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_inputs(
+    spark: SparkSession,
+    folder: str,
+    names=("poles", "washes", "inspections", "faults"),
+    fmt: str = "parquet",
+    partitions: int | None = None,
+) -> dict[str, DataFrame]:
     """Read ``{folder}/{name}.{fmt}`` for each table name."""
-    return {n: read_table(spark, f"{folder}/{n}.{fmt}", n, fmt) for n in names}
+    return {n: read_table(spark, f"{folder}/{n}.{fmt}", n, fmt, partitions) for n in names}
 
 
-def known_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Keep the tables this job knows; warn about the others."""
-    names = {t.name for t in TABLES}
+def known_tables(tables: Mapping[str, DataFrame], definitions: tuple[TableDef, ...] = TABLES) -> dict[str, DataFrame]:
+    """Keep the tables that have a definition; warn about the others."""
+    names = {t.name for t in definitions}
     out = {}
     for name, df in tables.items():
         if name in names:
@@ -104,16 +106,15 @@ def known_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return out
 
 
-def check_inputs(tables: Mapping[str, DataFrame]) -> None:
+def check_inputs(tables: Mapping[str, DataFrame], definitions: tuple[TableDef, ...] = TABLES) -> None:
     """Fail before any work when the register is missing or a table has no
     identifier column.  Looks at schemas only, so it runs no Spark job."""
     if tables.get(REGISTER) is None:
         raise ValueError(f"the register table {REGISTER!r} is missing")
-    for name, df in known_tables(tables).items():
-        if df is None:
-            continue
-        if not [c for c in table_def(name).id_columns if c in df.columns]:
-            raise ValueError(f"table {name!r} has none of the identifier columns {table_def(name).id_columns}")
+    for t in definitions:
+        df = tables.get(t.name)
+        if df is not None and not set(t.id_columns) & set(df.columns):
+            raise ValueError(f"table {t.name!r} has none of the identifier columns {t.id_columns}")
 
 
 def validate_inputs(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
