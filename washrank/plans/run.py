@@ -79,7 +79,7 @@ def run_wash_priority(
     from washrank.workspace import materialize
 
     keyed = consolidate_to(spark, tables, f"{dest}/consolidated", settings)
-    lk = signals.Linked(tables, linking.bridge_of(tables, settings.ids), settings)
+    lk = signals.Linked(tables, linking.bridge_of(tables, settings.ids), settings, stored=keyed)
     sig = signals.build_signals(lk)
     feats = materialize(features.build_features(lk.register(), sig.target, settings))
     coverage = features.label_coverage(feats, settings).first()
@@ -96,7 +96,6 @@ def run_wash_priority(
     ranking = spark.read.parquet(f"{dest}/ranking")
     plan = spark.read.parquet(f"{dest}/plan")
     metrics = spark.read.parquet(f"{dest}/metrics").first()
-    del keyed
     ranked_rows = ranking.count()
     planned = plan.agg(F.count(F.lit(1)).alias("n"), F.max("plan_day").alias("days")).first()
     row = (

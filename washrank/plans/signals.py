@@ -35,6 +35,8 @@ class Linked:
     settings: Settings = DEFAULT
     _register: DataFrame | None = None
     _washes: DataFrame | None = None
+    #: Tables that were linked and stored before; they are read, not linked again.
+    stored: Mapping[str, DataFrame] | None = None
 
     @classmethod
     def of(cls, tables: Mapping[str, DataFrame], settings: Settings = DEFAULT) -> "Linked":
@@ -54,6 +56,8 @@ class Linked:
     def table(self, name: str, unique: bool = False) -> DataFrame:
         if name == "poles":
             return self.register()
+        if self.stored:
+            return linking.unique_events(self.stored[name], name) if unique else self.stored[name]
         return linking.linked(self.tables, name, self.bridge, unique=unique, rules=self.settings.ids)
 
     def register(self) -> DataFrame:
@@ -61,6 +65,8 @@ class Linked:
         register-sized, read by several steps, and later filters on its
         derived columns then read stored values instead of re-deriving the
         cleaning cascade."""
+        if self.stored:
+            return self.stored["poles"]
         if self._register is None:
             self._register = materialize(linking.linked(self.tables, "poles", self.bridge, rules=self.settings.ids))
         return self._register
