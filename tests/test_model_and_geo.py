@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from washrank.config import ModelRules, Settings
-from washrank.operators.geo import nearest_within
+from washrank.operators.geo import nearest_within, unswapped
 from washrank.plans import features, model, signals
 from washrank.sources.tables import read_inputs
 
@@ -74,3 +74,11 @@ def test_nearest_within_matches_brute_force(spark):
             assert got[pid][0] == tid and abs(got[pid][1] - d) < 1e-6
         else:
             assert pid not in got
+
+
+def test_exchanged_positions_are_put_right(spark):
+    rows = [(1, -12.1, -77.0), (2, -12.2, -77.1), (3, -77.0, -12.3), (4, None, None), (5, 0.0, 0.0)]
+    df = spark.createDataFrame(rows, "id int, lat double, lon double")
+    want = {(1, -12.1, -77.0), (2, -12.2, -77.1), (3, -12.3, -77.0), (4, None, None), (5, 0.0, 0.0)}
+    assert {tuple(r) for r in unswapped(df).collect()} == want
+    assert unswapped(df.limit(0)).count() == 0

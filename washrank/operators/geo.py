@@ -33,6 +33,20 @@ def valid_position(lat: Column, lon: Column) -> Column:
     )
 
 
+def unswapped(df: DataFrame) -> DataFrame:
+    """``df`` with ``lat`` and ``lon`` exchanged where that brings a position
+    nearer to the median one: such rows were typed in the wrong order."""
+    known = df.filter(valid_position(F.col("lat"), F.col("lon")))
+    middle = known.agg(F.percentile_approx("lat", 0.5), F.percentile_approx("lon", 0.5)).first()
+    lat, lon = (F.lit(m).cast("double") for m in middle)
+    as_typed = F.abs(F.col("lat") - lat) + F.abs(F.col("lon") - lon)
+    exchanged = F.abs(F.col("lon") - lat) + F.abs(F.col("lat") - lon)
+    wrong = exchanged < as_typed
+    return df.withColumns(
+        {"lat": F.when(wrong, F.col("lon")).otherwise(F.col("lat")), "lon": F.when(wrong, F.col("lat")).otherwise(F.col("lon"))}
+    )
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance in metres."""
     p1, p2 = F.radians(lat1), F.radians(lat2)

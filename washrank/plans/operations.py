@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from washrank.config import DEFAULT, Settings
 from washrank.functions.temporal import period_start
-from washrank.operators.geo import nearest_within, unit_vector, valid_position
+from washrank.operators.geo import nearest_within, unit_vector, unswapped, valid_position
 
 
 def crew_monthly_washes(washes_linked: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def priority_clusters(target: DataFrame, register: DataFrame, n_clusters: int, m
     """Poles with an observed priority of at least ``min_priority`` and a
     valid position, grouped into ``n_clusters`` geographic clusters with
     k-means on their points on the unit sphere."""
-    position = register.filter(F.col("has_id") & valid_position(F.col("lat"), F.col("lon"))).groupBy(
+    position = unswapped(register).filter(F.col("has_id") & valid_position(F.col("lat"), F.col("lon"))).groupBy(
         F.col("resolved_id").alias("asset_id")
     ).agg(F.min(F.struct("lat", "lon")).alias("_p"))
     hot = target.filter(F.col("target_priority") >= F.lit(min_priority)).select("asset_id", "target_score", "target_priority")
