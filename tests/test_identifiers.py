@@ -42,18 +42,18 @@ def test_cascade_cases(spark):
         assert got[raw] == (clean, label), raw
 
 
-def test_report_of_demo_rows(spark):
-    demo = ["12345A", "12345a", " 12345-A", "O2345A", "B2345A", "123456789", "12345678O", None, "", "n/a"]
-    df = linking.clean_id_column(spark.createDataFrame([(v,) for v in demo], "code string"), "code")
+def test_counts_by_format(spark):
+    typed = ["70615K", "7061-5k", "7O615K", "204690031", "20469003I", "2046.90031", "  ", "None"]
+    df = linking.clean_id_column(spark.createDataFrame([(v,) for v in typed], "code string"), "code")
     counts = {r[0]: r[1] for r in df.groupBy("code_format").count().collect()}
     assert counts == {
-        "5DIGITOS_1LETRA": 3,
-        "NULO": 3,
-        "5DIGITOS_1LETRA_CORREGIDO_OCR": 2,
-        "9DIGITOS": 1,
+        "5DIGITOS_1LETRA": 2,
+        "5DIGITOS_1LETRA_CORREGIDO_OCR": 1,
+        "9DIGITOS": 2,
         "9DIGITOS_CORREGIDO_OCR": 1,
+        "NULO": 2,
     }
-    assert df.select("code_clean").dropna().distinct().count() == 5
+    assert df.select("code_clean").dropna().distinct().count() == 2
 
 
 def test_numbers_read_as_floats(spark):

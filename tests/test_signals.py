@@ -18,51 +18,56 @@ def _tables(spark, poles, washes, inspections, faults):
 
 
 @pytest.fixture(scope="module")
-def demo(spark):
-    """Three poles: two washed, one only installed, scored on 2024-06-01."""
+def scored(spark):
+    """Four poles scored on 2023-09-01: one washed twice, one never washed, one
+    inspected a single time, one without faults."""
+    place = ("Lince", "madera", "RED-05", -12.08, -77.03)
     poles = [
-        ("12345A", "Surco", "concreto", "RED-01", -12.15, -77.0, None),
-        ("54321B", "Surco", "concreto", "RED-01", -12.16, -77.01, None),
-        ("99999C", "Miraflores", "metal", "RED-02", -12.12, -77.03, D(2023, 11, 1)),
+        ("M40718", *place, None),
+        ("ZX3300417", *place, D(2022, 12, 31)),
+        ("70615K", *place, D(2020, 6, 1)),
+        ("204690031", *place, None),
+    ]
+    washes = [
+        (1, "M40718", D(2023, 3, 5), "G7"),
+        (2, "M40718", D(2023, 6, 10), "G7"),
+        (3, "70615K", D(2023, 5, 1), "G2"),
+        (4, "204690031", D(2023, 2, 1), "G2"),
     ]
-    washes = [(1, "12345A", D(2024, 1, 1), "G1"), (2, "54321B", D(2024, 1, 15), "G1")]
     inspections = [
-        (10, "12345A", D(2024, 2, 1), "medio"),
-        (11, "12345A", D(2024, 4, 1), "alto"),
-        (12, "54321B", D(2024, 2, 15), "bajo"),
-        (13, "54321B", D(2024, 5, 15), "medio"),
-        (14, "99999C", D(2024, 3, 1), "critico"),
+        (51, "M40718", D(2023, 3, 25), "bajo"),
+        (52, "M40718", D(2023, 7, 20), "medio"),
+        (53, "M40718", D(2023, 8, 9), "alto"),
+        (54, "ZX3300417", D(2023, 1, 30), "medio"),
+        (55, "ZX3300417", D(2023, 4, 10), "alto"),
+        (56, "70615K", D(2023, 5, 11), "alto"),
+        (57, "204690031", D(2023, 2, 11), "bajo"),
+        (58, "204690031", D(2023, 5, 2), "medio"),
     ]
-    faults = [(20, "12345A", D(2024, 3, 10), "bajo"), (21, "99999C", D(2024, 1, 5), "critico"), (22, "99999C", D(2024, 4, 1), "critico")]
-    settings = Settings(as_of=D(2024, 6, 1))
-    lk = signals.Linked.of(_tables(spark, poles, washes, inspections, faults), settings)
-    return lk, signals.build_signals(lk)
-
-
-def test_ages_and_provenance(demo):
-    _, sig = demo
-    got = {r["inspection_id"]: (r["days_since_reset"], r["reset_source"]) for r in sig.ages.collect()}
-    assert got == {
-        10: (31, "lavado_previo"),
-        11: (91, "lavado_previo"),
-        12: (31, "lavado_previo"),
-        13: (121, "lavado_previo"),
-        14: (121, "fecha_instalacion"),
-    }
-
-
-def test_target_scores(demo):
-    _, sig = demo
-    got = {r["asset_id"]: r for r in sig.target.collect()}
-    assert got["12345A"]["slope"] == pytest.approx(0.35 / 60)
-    assert got["54321B"]["slope"] == pytest.approx(0.25 / 90)
-    assert got["99999C"]["slope"] is None
-    assert got["12345A"]["dirt_mean"] == pytest.approx(0.675)
-    assert (got["12345A"]["n_low_faults"], got["99999C"]["n_critical_faults"]) == (1, 2)
-    assert [got[k]["rate_score"] for k in ("12345A", "54321B", "99999C")] == [1.0, 0.5, None]
-    assert [got[k]["risk_score"] for k in ("12345A", "54321B", "99999C")] == [0.5, 0.0, 1.0]
-    assert [round(got[k]["target_score"], 12) for k in ("12345A", "54321B", "99999C")] == [0.85, 0.35, 0.3]
-    assert [got[k]["target_priority"] for k in ("12345A", "54321B", "99999C")] == [10, 5, 1]
+    faults = [(90, "ZX3300417", D(2023, 6, 20), "critico"), (91, "70615K", D(2023, 6, 20), "bajo")]
+    lk = signals.Linked.of(_tables(spark, poles, washes, inspections, faults), Settings(as_of=D(2023, 9, 1)))
+    return signals.build_signals(lk)
+
+
+def test_ages_and_provenance(scored):
+    got = {r["inspection_id"]: (r["days_since_reset"], r["reset_source"]) for r in scored.ages.collect()}
+    washed = {51: 20, 52: 40, 53: 60, 56: 10, 57: 10, 58: 90}
+    installed = {54: 30, 55: 100}
+    assert got == {i: (d, "lavado_previo") for i, d in washed.items()} | {i: (d, "fecha_instalacion") for i, d in installed.items()}
+
+
+def test_target_scores(scored):
+    got = {r["asset_id"]: r for r in scored.target.collect()}
+    column = lambda name: [got[k][name] for k in ("M40718", "ZX3300417", "204690031", "70615K")]
+    slopes = column("slope")
+    assert slopes[:3] == pytest.approx([0.6 / 40, 0.35 / 70, 0.25 / 80]) and slopes[3] is None
+    assert got["M40718"]["dirt_mean"] == pytest.approx(1.6 / 3)
+    assert (got["70615K"]["n_low_faults"], got["ZX3300417"]["n_critical_faults"]) == (1, 1)
+    rates = column("rate_score")
+    assert rates[:3] == pytest.approx([1, 2 / 3, 1 / 3]) and rates[3] is None
+    assert column("risk_score") == [0.0, 1.0, 0.0, 0.5]
+    assert column("target_score") == pytest.approx([0.7, 0.7 * 2 / 3 + 0.3, 0.7 / 3, 0.15])
+    assert column("target_priority") == [7, 10, 4, 1]
 
 
 def test_fault_edge_cases(spark):
