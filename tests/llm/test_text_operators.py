@@ -5,11 +5,14 @@ import zlib
 from array import array
 from collections import defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from washrank.llm import jaccard
 from washrank.llm.exact_dedup import duplicate_groups
-from washrank.llm.jaccard import near_duplicates
+from washrank.llm.jaccard import BITS, near_duplicates, signatures
 from washrank.llm.packing import pack_documents
 from washrank.llm.pieces import decode_documents, encode_documents
 from washrank.llm.quality import score_quality
@@ -86,6 +89,37 @@ def test_near_duplicates_equal_brute_force(docs, texts, words, percent):
     assert got == {i: (len(s), smallest(i), len(links[i])) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_linked_sets_share_a_signature_that_passes(percent):
+    rng = np.random.default_rng(percent)
+    for size in [*range(1, 60), 150, 700, 3000] * 8:
+        one = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        differing = 2 * size * (100 - percent) // (100 + percent)
+        gone = rng.integers(0, differing + 1)
+        other = np.union1d(rng.permutation(one)[gone:], rng.integers(0, 2**64, differing - gone, dtype=np.uint64))
+        common = len(np.intersect1d(one, other))
+        if 100 * common < percent * (len(one) + len(other) - common) or gone == differing == 0:
+            continue
+        (a, x), (b, y) = signatures(one, percent), signatures(other, percent)
+        _, i, j = np.intersect1d(a, b, return_indices=True)
+        assert (np.bitwise_count((x[i] ^ y[j]) & ((1 << BITS) - 1)) <= x[i] >> BITS).any()
+
+
+@pytest.mark.parametrize("rows", [4, 100])
+def test_crowded_signatures_tie_all_their_nodes(rows, monkeypatch):
+    """Whatever the batches, a crowded signature is one group, others go by their checks."""
+    monkeypatch.setattr(jaccard, "CROWD", 10)
+    far = (1 << BITS) - 1
+    table = pd.DataFrame({"signature": [1] * 3 + [2] * 30 + [3] * 2, "check": [0, 0, far] + [0, far] * 15 + [0, far]})
+    table["node"] = range(len(table))
+    ties = pd.concat(jaccard._tie(table[i : i + rows] for i in range(0, len(table), rows)))
+    groups = {n: {n} for n in table["node"]}
+    for a, b in ties[["a", "b"]].itertuples(index=False):
+        joined = groups[a] | groups[b]
+        groups.update(dict.fromkeys(joined, joined))
+    assert {frozenset(g) for g in groups.values()} == {frozenset(g) for g in ([0, 1], [2], range(3, 33), [33], [34])}
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_duplicates(empty).count() == 0
 

@@ -2,14 +2,20 @@
 
 Candidates come from PartEnum signatures.  Sets are put in bands of similar
 size, where the similarity bounds how many shingles two linked sets may differ
-in.  The shingle domain is cut into parts, enough that some part must hold at
-most one difference, and every part into two cells; the difference lies in
-one of them, so the sets agree on the other.  Each set therefore publishes one
-signature per cell, and linked sets always share one: no link can be missed.
-
-Equal sets are one node from the start.  Nodes that share signatures form
-groups, whose sets are compared exactly, in blocks, so that no task holds more
-than two blocks.  Links travel as one tie per node and block, never as pairs.
+in.  The shingle domain is cut into a ring of parts, enough that some part must
+hold at most one difference, and every part into two halves; the difference
+lies in one of them, so the sets agree on the other.  Each set therefore
+publishes one signature per half, and linked sets always share one.
+
+Of the parts around the ring, one can be chosen such that it and the parts
+after it, however many are taken, differ no more than their share (the cycle
+lemma).  So each signature carries the parity bits of its part and the next
+ones: sets that share a signature and yet differ in more bits than that share
+cannot be linked through it.  What remains are ties between nearly linked sets.
+
+Equal sets are one node from the start.  Nodes that are tied form groups, whose
+sets are compared exactly, in blocks, so that no task holds more than two
+blocks.  Links travel as one tie per node and block, never as pairs.
 """
 
 from __future__ import annotations
@@ -27,11 +33,13 @@ from washrank.llm.shingles import mix, set_key, shingle_set
 from washrank.operators.numbering import number_rows
 from washrank.workspace import materialize
 
-#: Parts beyond the fewest that prove a match.  A set with no more empty parts
-#: than this need not publish the signatures of its empty cells, which would
-#: otherwise be shared by unrelated sets.
-SPARE = 1
+#: Parts whose parity bits a signature carries, and how many bits they have.
+RING, BITS = 7, 56
+#: A signature that more distinct sets share ties all of them without a look at
+#: their parity bits: the groups only grow, and no link is lost.
+CROWD = 2048
 BLOCK = 256
+_SPREAD = 0x9E3779B97F4A7C15
 
 
 @lru_cache(maxsize=100_000)
@@ -49,68 +57,141 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
         low, band = following, band + 1
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """PartEnum signatures of a sorted set of hashes."""
-    out = []
+def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """PartEnum signatures of a sorted set of hashes, and for each the parity
+    bits around it, below the number of bits that may differ.
+
+    Unrelated sets agree on halves that are empty in both.  There the next part
+    is looked at too: it differs at most twice, so one of its thirds is equal."""
+    signs, checks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     low, high = shingles & np.uint64(0xFFFFFFFF), shingles >> np.uint64(32)
     for band, allowed in bands_of(len(shingles), percent):
         if not allowed:
             continue  # linked sets of this size are equal
-        cells = 2 * (allowed // 2 + 1 + SPARE)
-        cell = ((low * np.uint64(cells)) >> np.uint64(32)).astype(np.int64)
-        held = np.bincount(cell, minlength=cells)
-        sums = np.bincount(cell, weights=high, minlength=cells).astype(np.uint64)
-        sums += np.bincount(cell, weights=low, minlength=cells).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        found = mix(mix(sums) + np.arange(cells, dtype=np.uint64) + np.uint64(band << 32))
-        empty = held == 0
-        if empty.any() and empty.reshape(-1, 2).any(axis=1).sum() <= SPARE:
-            found = found[~empty]
-        out.append(found)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
-
-
-def _profiles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Per document its set size and ``node`` (a hash of the whole set), the
-    signatures, and nodes it shares one with in the same batch.
-
-    A signature that several nodes of a batch share is passed on by one of
-    them only, so even one that a third of all documents share is a short
-    list after the shuffle."""
+        parts = allowed // 2 + 1
+        sixth = ((low * np.uint64(6 * parts)) >> np.uint64(32)).astype(np.int64)
+        held = np.bincount(sixth, minlength=6 * parts)
+        sums = np.bincount(sixth, weights=high, minlength=6 * parts).astype(np.uint64)
+        sums += np.bincount(sixth, weights=low, minlength=6 * parts).astype(np.uint64) * np.uint64(_SPREAD)
+        halves = mix(sums.reshape(-1, 3).sum(axis=1)) + np.arange(2 * parts, dtype=np.uint64)
+        halves = mix(halves + np.uint64(band << 32))
+
+        odd = np.bincount(sixth // 6 * BITS + (high % np.uint64(BITS)).astype(np.int64), minlength=parts * BITS) & 1
+        bits = odd.reshape(parts, BITS) @ (1 << np.arange(BITS))
+        reach = min(RING, parts)
+        around = np.bitwise_xor.reduce([np.roll(bits, -i) for i in range(reach)])
+        around |= (reach * allowed // parts) << BITS
+
+        empty = held.reshape(-1, 3).sum(axis=1) == 0
+        if parts == 1:
+            empty[:] = False
+        full = np.flatnonzero(~empty)
+        signs.append(halves[full])
+        checks.append(around[full // 2])
+        bare = np.flatnonzero(empty)
+        thirds = np.roll(sums.reshape(parts, 3, 2).sum(axis=2), -1, axis=0)[bare // 2]
+        signs.append(mix(mix(thirds + np.arange(1, 4, dtype=np.uint64)) + halves[bare, None]).ravel())
+        checks.append(np.repeat(around[bare // 2], 3))
+        void = np.flatnonzero(empty.reshape(-1, 2).all(axis=1))
+        signs.append(halves[2 * void])
+        checks.append(around[void])
+    return np.concatenate(signs), np.concatenate(checks)
+
+
+def _profiles(texts: DataFrame, words: int) -> DataFrame:
+    """Per document its set size and ``node``, a hash of the whole set."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sizes, nodes, signs, seen = [], [], [], {}
-            for text in batch["text"]:
+            sets = [shingle_set(text, words) for text in batch["text"]]
+            nodes = pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64")
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "node": nodes})
+
+    return texts.mapInPandas(profile, "doc_id long, n_shingles long, node long")
+
+
+def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The signatures of every node, published once per batch that holds it.
+
+    They are worked out from the texts again: they take more room than those."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen, signs, checks, nodes, size = set(), [], [], [], 0
+            for place, text in enumerate(batch["text"], 1):
                 shingles = shingle_set(text, words)
                 node = set_key(shingles) if len(shingles) else None
-                fresh = node is not None and node not in seen
-                if fresh:
-                    seen[node] = len(nodes)
-                sizes.append(len(shingles))
-                nodes.append(node)
-                signs.append(signatures(shingles, percent).astype(np.int64) if fresh else np.zeros(0, np.int64))
-            flat = np.concatenate(signs) if signs else np.zeros(0, np.int64)
-            owner = np.repeat(np.arange(len(signs)), [len(s) for s in signs])
-            _, first, back = np.unique(flat, return_index=True, return_inverse=True)
-            keeper = owner[first][back]
-            passed = np.zeros(len(flat), bool)
-            passed[first] = True
-            ties: list[set] = [set() for _ in signs]
-            for row, other in zip(owner[~passed], keeper[~passed]):
-                if other != row:
-                    ties[row].add(nodes[other])
-            kept = np.split(flat[passed], np.cumsum(np.bincount(owner[passed], minlength=len(signs)))[:-1]) if signs else []
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_shingles": sizes,
-                    "node": pd.array(nodes, dtype="Int64"),
-                    "signatures": kept,
-                    "near": [list(t) for t in ties],
-                }
-            )
-
-    return texts.mapInPandas(profile, "doc_id long, n_shingles long, node long, signatures array<long>, near array<long>")
+                if node is not None and node not in seen:
+                    seen.add(node)
+                    found, check = signatures(shingles, percent)
+                    signs.append(found.astype(np.int64))
+                    checks.append(check)
+                    nodes.append(np.full(len(found), node))
+                    size += len(found)
+                if signs and (size > 500_000 or place == len(batch)):
+                    yield pd.DataFrame({"signature": np.concatenate(signs), "check": np.concatenate(checks), "node": np.concatenate(nodes)})
+                    signs, checks, nodes, size = [], [], [], 0
+
+    return texts.mapInPandas(sign, "signature long, check long, node long")
+
+
+def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The smallest place that each of ``count`` places reaches over the edges."""
+    root = np.arange(count)
+    while True:
+        least = np.minimum(root[left], root[right])
+        lower = root.copy()
+        np.minimum.at(lower, left, least)
+        np.minimum.at(lower, right, least)
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
+
+
+def _tie_rows(sign: np.ndarray, check: np.ndarray, node: np.ndarray) -> pd.DataFrame:
+    """Ties among rows sorted by signature, of which none goes on elsewhere."""
+    count = len(sign)
+    fresh = np.ones(count, dtype=bool)
+    fresh[1:] = sign[1:] != sign[:-1]
+    start = np.flatnonzero(fresh)
+    run = np.cumsum(fresh) - 1
+    crowded = np.diff(np.append(start, count))[run] > CROWD
+    left, right = [start[run[crowded]]], [np.flatnonzero(crowded)]
+    at, step = np.flatnonzero(~crowded), 1
+    while len(at):
+        at = at[at + step < count]
+        at = at[run[at + step] == run[at]]
+        near = at[np.bitwise_count((check[at] ^ check[at + step]) & ((1 << BITS) - 1)) <= check[at] >> BITS]
+        left.append(near)
+        right.append(near + step)
+        step += 1
+    root = _roots(count, np.concatenate(left), np.concatenate(right))
+    ties = pd.DataFrame({"a": node, "b": node[root]})
+    return ties[ties["a"] != ties["b"]].drop_duplicates()
+
+
+def _tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ties of a partition sorted by signature, which holds all its rows."""
+    held, crowd = None, None
+    for batch in batches:
+        if crowd is not None:
+            same = batch["signature"] == crowd[0]
+            yield pd.DataFrame({"a": batch["node"][same], "b": crowd[1]})
+            batch = batch[~same]
+        if not len(batch):
+            continue
+        held = batch if held is None else pd.concat([held, batch])
+        crowd = None
+        sign, check, node = (held[c].to_numpy() for c in ("signature", "check", "node"))
+        last = int(np.searchsorted(sign, sign[-1]))
+        if len(sign) - last > CROWD:
+            crowd = sign[-1], node[last]
+            last = len(sign)
+        yield _tie_rows(sign[:last], check[:last], node[:last])
+        held = held[last:]
+    if held is not None:
+        yield _tie_rows(*(held[c].to_numpy() for c in ("signature", "check", "node")))
 
 
 def _compare(sets: list[np.ndarray], rows: int, percent: int) -> np.ndarray:
@@ -186,14 +267,13 @@ def near_duplicates(
     has.  An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    profiles = materialize(_profiles(texts, words, percent))
+    profiles = materialize(_profiles(texts, words))
     nodes = profiles.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
-    # Candidate groups: nodes that share signatures, directly or in a chain.
-    signed = profiles.select("node", F.explode("signatures").alias("signature"))
-    shared = signed.withColumn("least", F.expr("min(node) OVER (PARTITION BY signature)")).filter("node <> least")
-    near = profiles.select(F.col("node").alias("a"), F.explode("near").alias("b"))
-    groups = connected_components(shared.select(F.col("node").alias("a"), F.col("least").alias("b")).unionByName(near))
+    # Candidate groups: nodes that are tied, directly or in a chain.
+    signed = _signed(texts, words, percent).repartition("signature").sortWithinPartitions("signature")
+    ties = signed.mapInPandas(_tie, "a long, b long")
+    groups = connected_components(ties)
 
     # Each group is cut into blocks of nodes in order of their numbers.
     members = number_rows(groups.join(nodes, "node"), [F.col("component"), F.col("node")], "place")
