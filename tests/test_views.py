@@ -26,6 +26,27 @@ def test_alias_bridge_statuses(spark):
     }
 
 
+def test_listed_aliases_are_cleaned(spark):
+    listed = spark.createDataFrame([(" 70615-k", "m40718"), ("70615K", "M40718"), ("204690031", None)], "alias string, code string")
+    got = {tuple(r) for r in linking.listed_aliases(listed).collect()}
+    assert got == {("70615K", "M40718"), ("204690031", None)}
+
+
+def test_events_linked_by_phone_position(spark):
+    """A degree of latitude is about 111 km, so 0.0001 degrees are 11 m."""
+    register = spark.createDataFrame(
+        [("A", True, -12.0, -77.0), ("B", True, -12.001, -77.0), ("C", True, -77.0, -12.002), (None, False, -12.0005, -77.0)],
+        "resolved_id string, has_id boolean, lat double, lon double",
+    )
+    unmatched = spark.createDataFrame([("washes", i, None) for i in range(1, 8)], "source_table string, event_id long, resolved_id string")
+    positions = spark.createDataFrame(
+        [(1, -12.0001, -77.0), (2, -12.0009, -77.0), (2, -12.0009, -77.0), (3, -12.0021, -77.0), (4, -12.0005, -77.0), (5, 0.0, 0.0), (6, None, None), (99, -12.0, -77.0)],
+        "report_id long, lat double, lon double",
+    )
+    rows = operations.events_nearby(unmatched, positions, register).collect()
+    assert sorted((r["event_id"], r["asset_id"], round(r["distance_m"])) for r in rows) == [(1, "A", 11), (2, "B", 11), (3, "C", 11)]
+
+
 def test_fault_risk_cost_is_weight_times_unit_cost(spark):
     risk = spark.createDataFrame(
         [("A", 1, 0, 0.5, 0.25), ("B", 0, 2, 5.75, 1.0), ("C", 0, 0, 0.0, 0.0)],

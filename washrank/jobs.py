@@ -507,33 +507,45 @@ def fault_risk_cost(spark: SparkSession, folder: str) -> DataFrame:
     return operations.fault_risk_cost(signals.fault_risk(lk.table("faults")))
 
 
-def link_unmatched_nearby(spark: SparkSession, folder: str) -> DataFrame:
+def link_register_nearby(spark: SparkSession, folder: str) -> DataFrame:
     """Register rows without a usable identifier linked to the nearest
     identified pole within 30 metres."""
     lk = _linked(spark, folder, ("poles",))
     return operations.register_rows_nearby(lk.register())
 
 
-def link_by_code_fragment(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmatched event identifiers linked to the one register pole that
-    shares their digit fragment, within the wash crew's home district."""
-    t = _tables(spark, folder)
-    crews = read_table(spark, f"{folder}/crews.parquet", "crews")
-    lk = signals.Linked.of(t)
+def _unmatched_reports(lk: signals.Linked) -> DataFrame:
+    """One row per report of any log that names no register pole."""
     parts = []
     for name, eid in (("washes", "wash_id"), ("inspections", "inspection_id"), ("faults", "fault_id")):
         df = lk.table(name, unique=True).filter(F.col("asset_id").isNull())
         crew = F.col("crew") if "crew" in df.columns else F.lit(None).cast("string")
         parts.append(df.select(F.lit(name).alias("source_table"), F.col(eid).alias("event_id"), "resolved_id", "has_id", crew.alias("crew")))
-    unmatched = materialize(parts[0].unionByName(parts[1]).unionByName(parts[2]))
-    return operations.fragment_links(unmatched, lk.register(), crews)
+    return materialize(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+def link_unmatched_nearby(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched event rows linked to the register pole nearest to the phone
+    position of the report, within 30 metres."""
+    lk = _linked(spark, folder)
+    positions = read_table(spark, f"{folder}/positions.parquet", "positions")
+    return operations.events_nearby(_unmatched_reports(lk), positions, lk.register())
+
+
+def link_by_code_fragment(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched event identifiers linked to the one register pole that
+    shares their digit fragment, within the wash crew's home district."""
+    crews = read_table(spark, f"{folder}/crews.parquet", "crews")
+    lk = _linked(spark, folder)
+    return operations.fragment_links(_unmatched_reports(lk), lk.register(), crews)
 
 
 def alias_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """The key bridge extended with legacy identifiers declared by register
-    rows, each with its status."""
+    """The key bridge extended with the hand-kept alias list and the legacy
+    identifiers that register rows declare, each with its status."""
     lk = _linked(spark, folder, ("poles",))
-    return linking.alias_bridge(lk.bridge, linking.legacy_aliases(lk.register()))
+    listed = linking.listed_aliases(read_table(spark, f"{folder}/aliases.parquet", "aliases"))
+    return linking.alias_bridge(lk.bridge, listed.unionByName(linking.legacy_aliases(lk.register())))
 
 
 def priority_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -254,6 +254,13 @@ def legacy_aliases(register: DataFrame) -> DataFrame:
     )
 
 
+def listed_aliases(aliases: DataFrame, rules: IdRules = DEFAULT.ids) -> DataFrame:
+    """Alias list kept by hand (``alias``, ``code``), both sides cleaned like
+    any other identifier."""
+    cleaned = clean_id_column(clean_id_column(aliases, "alias", rules), "code", rules)
+    return cleaned.select(F.col("alias_clean").alias("alias_id"), F.col("code_clean").alias("asset_id")).distinct()
+
+
 def alias_bridge(bridge: DataFrame, aliases: DataFrame) -> DataFrame:
     """Extend the key bridge with aliases (``alias_id``, ``asset_id``).
 

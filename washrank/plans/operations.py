@@ -51,6 +51,19 @@ def register_rows_nearby(register: DataFrame, max_m: float = 30.0) -> DataFrame:
     )
 
 
+def events_nearby(unmatched: DataFrame, positions: DataFrame, register: DataFrame, max_m: float = 30.0) -> DataFrame:
+    """Unmatched event rows linked to the nearest register pole within
+    ``max_m`` metres of where the work was done.  Of several ``positions`` of
+    one report the southernmost counts; reports without a position or a pole in
+    reach are absent."""
+    taken = positions.filter(valid_position(F.col("lat"), F.col("lon"))).groupBy(F.col("report_id").alias("event_id"))
+    taken = taken.agg(F.min(F.struct("lat", "lon")).alias("_p")).select("event_id", "_p.lat", "_p.lon")
+    done = unmatched.join(taken, on="event_id")
+    poles = unswapped(register).filter(F.col("has_id")).select(F.col("resolved_id").alias("asset_id"), "lat", "lon")
+    near = nearest_within(done, poles, max_m, point_id="event_id", target_id="asset_id")
+    return done.join(near, on="event_id").select("source_table", "event_id", "resolved_id", "lat", "lon", "asset_id", "distance_m")
+
+
 DIGIT_RUN = r"(\p{Nd}{5,})"
 
 
