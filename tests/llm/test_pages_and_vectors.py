@@ -46,6 +46,14 @@ def test_rules_and_trees(spark):
     assert judge_urls(pages.limit(0), label_by_words(pages.limit(0)), rules).count() == 0
 
 
+def test_hosts_outside_the_sample_are_judged_by_their_labels(spark):
+    # Made-up hosts of one shape: only their labelled addresses tell them apart.
+    urls = [(60 * h + i, f"https://site{h}.example{h}.org/{i}", h % 2) for h in range(100, 200) for i in range(3)]
+    labelled = spark.createDataFrame(urls, "page_id long, url string, unwanted int")
+    got = judge_urls(labelled, labelled.select("url", "unwanted"), sample=40).collect()
+    assert {r.page_id: r.verdict for r in got} == {i: "block" if bad else "allow" for i, _, bad in urls}
+
+
 def test_article_without_furniture(spark):
     page = (
         '<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/x">Menu</a></nav><div>Our site</div>'

@@ -79,12 +79,25 @@ def _lexical(df: DataFrame) -> DataFrame:
     )
 
 
-def _with_suffix_shares(df: DataFrame, shares: DataFrame) -> DataFrame:
+def suffix_shares(labelled: DataFrame) -> DataFrame:
+    """``kind``, ``key`` and ``share``: how often the addresses under each host
+    suffix are unwanted, over all of ``labelled`` (distinct ``url``, ``unwanted``)."""
+    host = host_of(F.col("url"))
+    key = lambda kind, parts: F.struct(F.lit(kind).alias("kind"), F.substring_index(host, ".", -parts).alias("key"))
+    keys = F.explode(F.array(key("suffix", 2), key("domain", 3)))
+    share = (F.sum("unwanted") + 0.5) / (F.count(F.lit(1)) + 1)
+    return labelled.select(keys.alias("k"), "unwanted").groupBy("k.kind", "k.key").agg(share.alias("share"))
+
+
+def _with_suffix_shares(df: DataFrame, shares: DataFrame, salts: int) -> DataFrame:
     """Join the share of unwanted labelled addresses under both suffixes;
     unseen suffixes get the neutral value in between."""
+    # One host may hold a third of all addresses: salts spread them over tasks.
+    df = df.withColumn("salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
     for name in ("suffix", "domain"):
         own = shares.filter(F.col("kind") == name).select(F.col("key").alias(f"{name}_key"), F.col("share").alias(name))
-        df = df.join(F.broadcast(own), f"{name}_key", "left").fillna(0.5, [name])
+        df = df.join(own.withColumn("salt", every_salt), [f"{name}_key", "salt"], "left").fillna(0.5, [name])
     return df
 
 
@@ -98,29 +111,23 @@ def judge_urls(
     seed: int = 7,
     id_col: str = "page_id",
     url_col: str = "url",
+    salts: int = 16,
 ) -> DataFrame:
     """One row per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``
     (NULL when none fits), ``verdict`` (``allow`` or ``block``) and
     ``unwanted``, the trees' probability.
 
-    ``labelled`` gives ``url`` and ``unwanted`` (0 or 1).  The trees and the
-    suffix statistics are fitted on at most ``sample`` of its distinct
-    addresses, chosen by hash, which also bounds what is sent to every task.
-    Without both labels among them the probability is the only label seen, or
-    0.  NULL addresses have an empty host and path and are judged like any
+    ``labelled`` gives ``url`` and ``unwanted`` (0 or 1).  The
+    suffix statistics count all of its distinct addresses; the trees are fitted
+    on at most ``sample`` of them, chosen by hash.  Without both labels among
+    these the probability is the only label seen, or 0.  NULL addresses have an empty host and path and are judged like any
     other; an empty table gives an empty result.
     """
     seen = labelled.filter("url IS NOT NULL AND unwanted IS NOT NULL").groupBy("url").agg(F.max("unwanted").alias("unwanted"))
     chosen = seen.orderBy(F.xxhash64("url"), "url").limit(sample).cache()
     parts = lambda df, url: df.withColumns({"host": host_of(url), "path": path_of(url)})
     training = _lexical(parts(chosen, F.col("url")))
-    key = lambda kind: F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_key").alias("key"))
-    keys = F.explode(F.array(key("suffix"), key("domain")))
-    shares = (
-        training.select(keys.alias("k"), "unwanted")
-        .groupBy("k.kind", "k.key")
-        .agg(((F.sum("unwanted") + 0.5) / (F.count(F.lit(1)) + 1)).alias("share"))
-    )
+    shares = suffix_shares(seen)
     judged = _lexical(parts(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")), F.col("url")))
     rule, decision = first_rule(F.col("host"), F.col("path"), rules)
     low, high = chosen.agg(F.min("unwanted"), F.max("unwanted")).first()
@@ -129,9 +136,9 @@ def judge_urls(
     else:
         vector = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
         gbt = GBTClassifier(labelCol="unwanted", maxIter=trees, maxDepth=depth, seed=seed)
-        rows = vector.transform(_with_suffix_shares(training, shares)).select("features", "unwanted")
+        rows = vector.transform(_with_suffix_shares(training, shares, salts)).select("features", "unwanted")
         model = gbt.fit(rows.coalesce(2))
-        scored = model.transform(vector.transform(_with_suffix_shares(judged, shares)))
+        scored = model.transform(vector.transform(_with_suffix_shares(judged, shares, salts)))
         scored = scored.withColumn("unwanted", vector_to_array("probability")[1])
     own = F.when(F.col("unwanted") > 0.5, "block").otherwise("allow")
     return scored.select("page_id", "host", "path", rule.alias("rule"), F.coalesce(decision, own).alias("verdict"), "unwanted")
