@@ -67,3 +67,14 @@ def test_article_without_furniture(spark):
     assert all(got[i] == f"H{i}\nOne & two\nThree four" for i in range(4))
     assert all(got[i] == f"Text {i}" for i in range(10, 14))
     assert (got[20], got[21], got[22]) == ("", "cut sh", "plain")
+
+
+def texts_of(spark, htmls, host="a.org"):
+    rows = [(i, f"http://{host}/{i}", html) for i, html in enumerate(htmls)]
+    got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r.text for r in sorted(got, key=lambda r: r.page_id)]
+
+
+def test_names_and_forms_do_not_hide_the_article(spark):
+    page = '<body class="has-sidebar"><form><nav>Menu<article><div class="article-header"><h1>H{0}</h1></div><p>Text {0}</article></form></body>'
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"H{i}\nText {i}" for i in range(4)]

@@ -38,36 +38,33 @@ INLINE = set(
     "strong sub sup time tt u var wbr".split()
 )
 ARTICLE = {"article", "main"}
-FURNITURE = set("nav header footer aside form head button dialog menu".split())
-FURNITURE_NAMES = set(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer "
-    "header menu nav navbar navigation newsletter notice popup promo promotion related search share sharing sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
-)
+FURNITURE = set("nav header footer aside head button dialog menu".split())
 
 
 class Block(NamedTuple):
-    """A block of text, the element that holds it, and where it stands."""
+    """A block of text, the element that holds it, and where it stands.
+    Furniture around an article element does not count for what is inside it,
+    but makes it an aside: a teaser, or the article of a badly closed page."""
 
     text: str
     holder: str
     in_article: bool
     in_furniture: bool
+    in_aside: bool
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[str]]:
     """The text blocks of a page in order, and the tokens of its elements."""
     blocks: list[Block] = []
     tokens: list[str] = []
-    open_: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    open_: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]
     pending: list[str] = []
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pending)).split())
         pending.clear()
         if text:
-            _, holder, article, furniture = open_[-1]
-            blocks.append(Block(text, holder, article, furniture))
+            blocks.append(Block(text, *open_[-1][1:]))
 
     at = 0
     for found in MARKUP.finditer(html):
@@ -91,7 +88,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
                     break
         else:
             names = " ".join("".join(x) for x in NAMES.findall(attributes)).lower().split() if attributes else []
-            _, holder, article, furniture = open_[-1]
+            _, holder, article, furniture, aside = open_[-1]
             landmark = holder.rpartition(">")[2] if holder else ""
             token = f"{landmark}>{'.'.join([tag, *names])}"
             tokens.append(token)
@@ -99,15 +96,23 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
                 continue
             if tag == "p" and open_[-1][0] == "p":
                 open_.pop()
-                _, holder, article, furniture = open_[-1]
-            words = {word for name in names for word in re.split("[-_]", name)}
-            furniture = furniture or (tag in FURNITURE and not (tag == "header" and article)) or bool(words & FURNITURE_NAMES)
-            open_.append((tag, token, article or tag in ARTICLE, furniture))
+                _, holder, article, furniture, aside = open_[-1]
+            if tag in ARTICLE and not article:
+                article, furniture, aside = True, False, furniture
+            elif tag in FURNITURE and not (tag == "header" and article):
+                furniture = True
+            open_.append((tag, token, article, furniture, aside))
     pending.append(html[at:])
     close_block()
     return blocks, tokens
 
 
+def article_slot(blocks: list[Block]) -> list[Block]:
+    """The blocks of the article, or all outside furniture if there is none."""
+    rest = [b for b in blocks if not b.in_furniture]
+    return [b for b in rest if b.in_article and not b.in_aside] or rest
+
+
 def _page_tokens(pages: DataFrame) -> DataFrame:
     """Per page and token: how often it occurs and where it first stands.
     Texts count as tokens outside the article only."""
@@ -151,9 +156,9 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 def main_text(html: str, template: set[str]) -> str:
     """The text of the article's slot, blocks joined by line breaks."""
     blocks, _ = read_blocks(html)
-    slot = [b for b in blocks if not b.in_furniture]
-    if any(b.in_article for b in blocks) or any(t.split(">")[-1].split(".")[0] in ARTICLE for t in template):
-        slot = [b for b in slot if b.in_article]
+    slot = article_slot(blocks)
+    if template and not any(b.in_article for b in slot) and any(t.split(">")[-1].split(".")[0] in ARTICLE for t in template):
+        return ""
     return "\n".join(b.text for b in slot if b.in_article or f"={b.holder}={b.text}" not in template)
 
 
