@@ -78,3 +78,8 @@ def texts_of(spark, htmls, host="a.org"):
 def test_names_and_forms_do_not_hide_the_article(spark):
     page = '<body class="has-sidebar"><form><nav>Menu<article><div class="article-header"><h1>H{0}</h1></div><p>Text {0}</article></form></body>'
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"H{i}\nText {i}" for i in range(4)]
+
+
+def test_long_notice_is_part_of_the_template(spark):
+    page = "<body><div>" + "We keep your settings. " * 20 + "</div><div><p>Text {}</p></div></body>"
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]

@@ -1,7 +1,7 @@
 """Main text of web pages, by deducing the template their site shares.
 
 Pages of one host come from one template.  An element (its tag, class and id,
-under the landmark that holds it) or a short text outside the article is a
+under the landmark that holds it) or a text outside the article is a
 token; tokens that occur equally often on each page of a host form an
 equivalence class.  The class whose tokens occur exactly once on every page is
 the template's skeleton when its tokens keep one order, and its texts are
@@ -16,6 +16,7 @@ hashes of (page, count), which Spark adds up in part before it shuffles.
 from __future__ import annotations
 
 import re
+from hashlib import blake2b
 from html import unescape
 from typing import Iterator, NamedTuple
 
@@ -107,6 +108,11 @@ def read_blocks(html: str) -> tuple[list[Block], list[str]]:
     return blocks, tokens
 
 
+def text_token(block: Block) -> str:
+    """The token of a text in its element: a hash, so that long texts count too."""
+    return "=" + blake2b(f"{block.holder}={block.text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def article_slot(blocks: list[Block]) -> list[Block]:
     """The blocks of the article, or all outside furniture if there is none."""
     rest = [b for b in blocks if not b.in_furniture]
@@ -122,7 +128,7 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             rows = []
             for page, host, html in zip(batch["page"], batch["host"], batch["html"]):
                 blocks, tokens = read_blocks(html)
-                texts = [f"={b.holder}={b.text}" for b in blocks if not b.in_article and not b.in_furniture and len(b.text) <= 200]
+                texts = [text_token(b) for b in blocks if not b.in_article and not b.in_furniture]
                 count: dict[str, int] = {}
                 for token in tokens + texts:
                     count[token] = count.get(token, 0) + 1
@@ -159,7 +165,7 @@ def main_text(html: str, template: set[str]) -> str:
     slot = article_slot(blocks)
     if template and not any(b.in_article for b in slot) and any(t.split(">")[-1].split(".")[0] in ARTICLE for t in template):
         return ""
-    return "\n".join(b.text for b in slot if b.in_article or f"={b.holder}={b.text}" not in template)
+    return "\n".join(b.text for b in slot if b.in_article or text_token(b) not in template)
 
 
 def extract_main_text(
