@@ -83,3 +83,10 @@ def test_names_and_forms_do_not_hide_the_article(spark):
 def test_long_notice_is_part_of_the_template(spark):
     page = "<body><div>" + "We keep your settings. " * 20 + "</div><div><p>Text {}</p></div></body>"
     assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
+
+
+def test_template_of_part_of_the_pages(spark):
+    page = "<body><div>Our site</div>{}<div><p>Text {}</p></div></body>"
+    notice = '<div class="moved">This section has moved</div>'
+    htmls = [page.format(notice if i < 3 else "", i) for i in range(9)]
+    assert texts_of(spark, [*htmls, None, "", "<body><p>Log in</p></body>"]) == [*(f"Text {i}" for i in range(9)), "", "", "Log in"]

@@ -1,13 +1,13 @@
 """Main text of web pages, by deducing the template their site shares.
 
-Pages of one host come from one template.  An element (its tag, class and id,
-under the landmark that holds it) or a text outside the article is a
+Pages of one host come from one template.  An element (its tag, class and
+role, under the landmark that holds it) or a text outside the article is a
 token; tokens that occur equally often on each page of a host form an
-equivalence class.  The class whose tokens occur exactly once on every page is
-the template's skeleton when its tokens keep one order, and its texts are
-constant: notices, slogans, labels.  What is left between the skeleton's
-elements are the slots.  The article's slot is returned, or, on sites without
-an article element, every slot that is not furniture such as a menu.
+equivalence class.  A class belongs to the template when it is on most pages,
+or when it is on at least three and has markup of its own, such as the notice
+of one section.  Its texts are constant: notices, slogans, labels.  What is
+left is what the pages fill in.  The article's part of it is returned, or, on
+pages without an article element, all that is not furniture such as a menu.
 
 The occurrence vectors are never built: a class is recognised by a sum of
 hashes of (page, count), which Spark adds up in part before it shuffles.
@@ -31,7 +31,7 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+NAMES = re.compile(r"""(?<![\w-])(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others end the block of text before them.
 INLINE = set(
@@ -120,8 +120,9 @@ def article_slot(blocks: list[Block]) -> list[Block]:
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
-    """Per page and token: how often it occurs and where it first stands.
-    Texts count as tokens outside the article only."""
+    """Per page and token: how often it occurs.  Texts count as tokens outside
+    the article only; the token "" stands for the page itself.  Pages without
+    elements show nothing of the template and are left out."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,41 +130,47 @@ def _page_tokens(pages: DataFrame) -> DataFrame:
             for page, host, html in zip(batch["page"], batch["host"], batch["html"]):
                 blocks, tokens = read_blocks(html)
                 texts = [text_token(b) for b in blocks if not b.in_article and not b.in_furniture]
-                count: dict[str, int] = {}
+                if not tokens:
+                    continue
+                count = {"": 1}
                 for token in tokens + texts:
                     count[token] = count.get(token, 0) + 1
-                rows += [(host, page, token, often, place) for place, (token, often) in enumerate(count.items())]
-            yield pd.DataFrame(rows, columns=["host", "page", "token", "often", "place"])
+                rows += [(host, page, token, often) for token, often in count.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "often"])
 
-    return pages.mapInPandas(read, "host string, page long, token string, often int, place int")
+    return pages.mapInPandas(read, "host string, page long, token string, often int")
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: the tokens of its skeleton in order, for
-    hosts with at least three pages.  ``pages`` has host, page and html."""
-    tokens = _page_tokens(pages)
-    vectors = tokens.groupBy("host", "token").agg(
-        F.sum(F.xxhash64("page", "often").cast("decimal(38,0)")).alias("vector"),
-        F.count(F.lit(1)).alias("on_pages"),
-        F.max("often").alias("most"),
-        F.avg("place").alias("place"),
+    """``host``, ``template`` (the tokens of its constant texts) and
+    ``articles`` (whether its pages have article elements), for hosts with at
+    least three pages.  ``pages`` has host, page and html."""
+    is_text = F.col("token").startswith("=")
+    vectors = _page_tokens(pages).groupBy("host", "token").agg(
+        F.sum(F.xxhash64("page", "often").cast("decimal(38,0)")).alias("vector"), F.count(F.lit(1)).alias("on_pages")
     )
-    of_host = pages.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    # One class per host has the vector (1, 1, ..., 1); the rest are nested in its slots.
-    everywhere = vectors.join(of_host, "host").filter("pages >= 3 AND on_pages = pages AND most = 1")
-    largest = Window.partitionBy("host").orderBy(F.desc("members"), "vector")
-    classes = everywhere.groupBy("host", "vector").agg(
-        F.count(F.lit(1)).alias("members"), F.array_sort(F.collect_list(F.struct("place", "token"))).alias("ordered")
+    classes = vectors.filter("on_pages >= 3").groupBy("host", "vector").agg(
+        F.max("on_pages").alias("on_pages"),
+        F.max(~is_text & (F.col("token") != "")).alias("markup"),
+        F.max(F.col("token") == "").alias("whole"),
+        F.max(F.col("token").rlike(r">(article|main)(\.|$)")).alias("articles"),
+        F.collect_list(F.when(is_text, F.col("token"))).alias("texts"),
     )
-    skeleton = classes.withColumn("n", F.row_number().over(largest)).filter("n = 1 AND members > 1")
-    return skeleton.select("host", F.transform("ordered", lambda x: x["token"]).alias("template"))
+    hosts = classes.groupBy("host").agg(
+        F.max(F.when(F.col("whole"), F.col("on_pages"))).alias("pages"),
+        F.max("articles").alias("articles"),
+        F.collect_list(F.when(F.size("texts") > 0, F.struct("on_pages", "markup", "texts"))).alias("classes"),
+    )
+    constant = F.filter("classes", lambda c: c["markup"] | (2 * c["on_pages"] > F.col("pages")))
+    return hosts.select("host", F.flatten(F.transform(constant, lambda c: c["texts"])).alias("template"), "articles")
 
 
-def main_text(html: str, template: set[str]) -> str:
-    """The text of the article's slot, blocks joined by line breaks."""
-    blocks, _ = read_blocks(html)
+def main_text(html: str, template: set[str], articles: bool) -> str:
+    """The text of the article's slot, blocks joined by line breaks.  An empty
+    article stays empty where ``articles`` says that the site has them."""
+    blocks, tokens = read_blocks(html)
     slot = article_slot(blocks)
-    if template and not any(b.in_article for b in slot) and any(t.split(">")[-1].split(".")[0] in ARTICLE for t in template):
+    if articles and not any(b.in_article for b in slot) and any(t.split(">")[-1].split(".")[0] in ARTICLE for t in tokens):
         return ""
     return "\n".join(b.text for b in slot if b.in_article or text_token(b) not in template)
 
@@ -190,11 +197,12 @@ def extract_main_text(
     templates = deduce_templates(known).withColumn("salt", every_salt)
     # One host may hold a third of all pages: salts spread its pages over tasks.
     salted = rows.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(salts)))
-    joined = salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "template")
+    joined = salted.join(templates, ["host", "salt"], "left").select("page_id", "url", "html", "template", F.coalesce("articles", F.lit(False)).alias("articles"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(h, set(() if t is None else t)) for h, t in zip(batch["html"], batch["template"])]
+            sites = zip(batch["html"], batch["template"], batch["articles"])
+            texts = [main_text(html, set(() if t is None else t), articles) for html, t, articles in sites]
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
 
     found = joined.mapInPandas(extract, "page_id long, url string, text string")
