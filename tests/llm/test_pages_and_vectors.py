@@ -90,3 +90,11 @@ def test_template_of_part_of_the_pages(spark):
     notice = '<div class="moved">This section has moved</div>'
     htmls = [page.format(notice if i < 3 else "", i) for i in range(9)]
     assert texts_of(spark, [*htmls, None, "", "<body><p>Log in</p></body>"]) == [*(f"Text {i}" for i in range(9)), "", "", "Log in"]
+
+
+def test_notice_inside_every_article(spark):
+    page = "<body><article><h1>H{0}</h1><p>Text {0}</p><p>Read more on our site</p></article></body>"
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"H{i}\nText {i}" for i in range(4)]
+    assert texts_of(spark, [page.format(1)] * 5) == ["H1\nText 1\nRead more on our site"] * 5
+    near = "<body><article>" + "".join(f"<p>Part {i}</p>" for i in range(9)) + "<p>Edit {}</p></article></body>"
+    assert all(text.startswith("Part 0\nPart 1\n") for text in texts_of(spark, [near.format(i) for i in range(4)]))

@@ -1,7 +1,7 @@
 """Main text of web pages, by deducing the template their site shares.
 
 Pages of one host come from one template.  An element (its tag, class and
-role, under the landmark that holds it) or a text outside the article is a
+role, under the landmark that holds it) or a text of the article's slot is a
 token; tokens that occur equally often on each page of a host form an
 equivalence class.  A class belongs to the template when it is on most pages,
 or when it is on at least three and has markup of its own, such as the notice
@@ -11,6 +11,7 @@ pages without an article element, all that is not furniture such as a menu.
 
 The occurrence vectors are never built: a class is recognised by a sum of
 hashes of (page, count), which Spark adds up in part before it shuffles.
+Pages with the same text count once, so copies do not pass for a template.
 """
 
 from __future__ import annotations
@@ -120,31 +121,34 @@ def article_slot(blocks: list[Block]) -> list[Block]:
 
 
 def _page_tokens(pages: DataFrame) -> DataFrame:
-    """Per page and token: how often it occurs.  Texts count as tokens outside
-    the article only; the token "" stands for the page itself.  Pages without
-    elements show nothing of the template and are left out."""
+    """Per distinct page and token: how often it occurs.  The token "" stands
+    for the page itself.  Pages without elements show nothing of the template
+    and are left out."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for page, host, html in zip(batch["page"], batch["host"], batch["html"]):
+            for host, html in zip(batch["host"], batch["html"]):
                 blocks, tokens = read_blocks(html)
-                texts = [text_token(b) for b in blocks if not b.in_article and not b.in_furniture]
                 if not tokens:
                     continue
+                texts = [text_token(b) for b in article_slot(blocks)]
                 count = {"": 1}
                 for token in tokens + texts:
                     count[token] = count.get(token, 0) + 1
-                rows += [(host, page, token, often) for token, often in count.items()]
+                page = blake2b("".join(texts).encode(), digest_size=8).hexdigest()
+                rows.append((host, page, list(count), list(count.values())))
             yield pd.DataFrame(rows, columns=["host", "page", "token", "often"])
 
-    return pages.mapInPandas(read, "host string, page long, token string, often int")
+    read_pages = pages.mapInPandas(read, "host string, page string, token array<string>, often array<int>")
+    distinct = read_pages.dropDuplicates(["host", "page"])
+    return distinct.select("host", "page", F.inline(F.arrays_zip("token", "often")))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """``host``, ``template`` (the tokens of its constant texts) and
     ``articles`` (whether its pages have article elements), for hosts with at
-    least three pages.  ``pages`` has host, page and html."""
+    least three distinct pages.  ``pages`` has host and html."""
     is_text = F.col("token").startswith("=")
     vectors = _page_tokens(pages).groupBy("host", "token").agg(
         F.sum(F.xxhash64("page", "often").cast("decimal(38,0)")).alias("vector"), F.count(F.lit(1)).alias("on_pages")
@@ -167,12 +171,17 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str, template: set[str], articles: bool) -> str:
     """The text of the article's slot, blocks joined by line breaks.  An empty
-    article stays empty where ``articles`` says that the site has them."""
+    article stays empty where ``articles`` says that the site has them.  Where
+    the template would take over half of an article's blocks, the
+    pages are near copies of each other and it is left whole."""
     blocks, tokens = read_blocks(html)
     slot = article_slot(blocks)
     if articles and not any(b.in_article for b in slot) and any(t.split(">")[-1].split(".")[0] in ARTICLE for t in tokens):
         return ""
-    return "\n".join(b.text for b in slot if b.in_article or text_token(b) not in template)
+    own = [b for b in slot if text_token(b) not in template]
+    if 2 * len(own) < len(slot) and slot[0].in_article:
+        own = slot
+    return "\n".join(b.text for b in own)
 
 
 def extract_main_text(
@@ -182,7 +191,7 @@ def extract_main_text(
     there is none) and ``n_chars``.
 
     NULL html counts as empty; a page cut short keeps the text it has; pages
-    without a host, and those of hosts with fewer than three pages, are read
+    without a host, and those of hosts with fewer than three distinct pages, are read
     by their own elements alone.  Repeated rows are read like any other; an
     empty table gives an empty result.
     """
@@ -192,7 +201,7 @@ def extract_main_text(
         F.coalesce(F.col(html_col), F.lit("")).alias("html"),
         host_of(F.col(url_col)).alias("host"),
     )
-    known = rows.filter("host <> ''").select("host", F.xxhash64("page_id").alias("page"), "html")
+    known = rows.filter("host <> ''").select("host", "html")
     every_salt = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
     templates = deduce_templates(known).withColumn("salt", every_salt)
     # One host may hold a third of all pages: salts spread its pages over tasks.
