@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from washrank.llm import jaccard
 from washrank.llm.exact_dedup import duplicate_groups
 from washrank.llm.jaccard import BITS, near_duplicates, signatures
-from washrank.llm.packing import pack_documents
+from washrank.llm.packing import pack_documents, plan_sequences
 from washrank.llm.pieces import decode_documents, encode_documents
 from washrank.llm.quality import score_quality
 from washrank.llm.sharding import assign_shards, permute
@@ -158,6 +158,14 @@ def test_packing_places_every_token_once(docs, texts, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_packing_program_covers_every_length():
+    lengths = np.arange(401, 1100)
+    counts = np.random.default_rng(2).integers(1, 2000, len(lengths))
+    plan = plan_sequences(lengths, counts, 2048)
+    assert sum(int(sizes @ taken) * copies for sizes, taken, copies in plan) == lengths @ counts
+    assert sum(copies for *_, copies in plan) <= 1.01 * (lengths @ counts) / 2048
+
+
 def test_pieces_equal_the_library_and_decode(docs, texts, empty):
     from sentencepiece import SentencePieceProcessor
 

@@ -5,14 +5,17 @@ decides how sequences are filled.  The configuration linear program over it
 asks for the fewest sequences whose patterns (how many pieces of each length)
 cover every count.  Multiplicative weights solve it: a length that is covered
 less than the others gains price, and a knapsack dynamic program finds the
-best-priced pattern for the next step.  The fractional amounts are rounded
-down, and what remains is packed largest piece first.  The resulting plan is a small table of patterns; every piece finds its
-sequence and offset from its rank among the pieces of its length, so the
-pieces themselves never meet in one place.
+best-priced patterns for the next step, until every length is covered and the
+number of sequences stops falling.  The fractional amounts are rounded down,
+and the few pieces that remain are packed largest first.  The resulting plan is
+a small table of patterns; every piece finds its sequence and offset from its
+rank among the pieces of its length, so the pieces themselves never meet in one
+place.
 """
 
 from __future__ import annotations
 
+import logging
 import zlib
 from typing import Iterator
 
@@ -25,12 +28,14 @@ from washrank.llm.words import bare_words, load, vocabulary_path
 from washrank.operators.numbering import number_rows
 from washrank.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 Plan = list[tuple[np.ndarray, np.ndarray, int]]
 
 
-def best_pattern(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
-    """Knapsack by dynamic programming: how often to take each length so that
-    the pattern fits ``capacity`` and its summed value is largest."""
+def best_choices(lengths: np.ndarray, values: np.ndarray, capacity: int) -> tuple[float, list[int]]:
+    """Knapsack by dynamic programming: the largest summed value of pieces that
+    fit ``capacity``, and for each room the length to take next (-1: none)."""
     best = np.zeros(capacity + 1)
     choice = np.full(capacity + 1, -1)
     reach = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
@@ -41,15 +46,46 @@ def best_pattern(lengths: np.ndarray, values: np.ndarray, capacity: int) -> np.n
             top = int(options.argmax())
             if options[top] > best[room]:
                 best[room], choice[room] = options[top], top
-    taken = np.zeros(len(lengths), dtype=np.int64)
-    room = capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            taken[choice[room]] += 1
-            room -= lengths[choice[room]]
-    return taken
+    return float(best[capacity]), choice.tolist()
+
+
+def solve_program(lengths: np.ndarray, counts: np.ndarray, capacity: int, patience: int = 50) -> dict[tuple, float]:
+    """How often to use each pattern, a tuple of (index of a length, how many),
+    so that every count is covered.  Each round prices the lengths once and
+    takes the best pattern around each length that is behind.  It ends when all
+    are covered and ``patience`` rounds have not brought the number of sequences
+    down by a thousandth, or when that is within a thousandth of the lower bound."""
+    sizes, target = lengths.tolist(), counts.tolist()
+    covered, amounts = np.zeros(len(sizes)), {}
+    total, bound, fewest, waited = 0.0, 0.0, np.inf, 0
+    while waited < patience and fewest > 1.001 * bound:
+        ahead = covered - covered.min()
+        price = np.where(ahead < 3, lengths * np.exp(-ahead), 0.0)
+        value, choice = best_choices(lengths, price, capacity)
+        bound = max(bound, float(price @ counts) / value)
+        gained = [0.0] * len(sizes)
+        for first in np.argsort(covered, kind="stable").tolist():
+            taken, room = {first: 1}, capacity - sizes[first]
+            while room > 0:
+                top = choice[room]
+                if top < 0:
+                    room -= 1
+                else:
+                    taken[top] = taken.get(top, 0) + 1
+                    room -= sizes[top]
+            if any(gained[i] >= 0.25 for i in taken):
+                continue
+            amount = min(target[i] / n for i, n in taken.items()) / 4
+            for i, n in taken.items():
+                gained[i] += n * amount / target[i]
+            pattern = tuple(sorted(taken.items()))
+            amounts[pattern] = amounts.get(pattern, 0.0) + amount
+            total += amount
+        covered += gained
+        needed = total / covered.min() if covered.min() > 0 else np.inf
+        waited = 0 if needed == np.inf or needed < 0.999 * fewest else waited + 1
+        fewest = min(fewest, needed)
+    return {pattern: amount / covered.min() for pattern, amount in amounts.items()}
 
 
 def _largest_first(left: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -63,45 +99,33 @@ def _largest_first(left: np.ndarray, lengths: np.ndarray, capacity: int) -> np.n
     return taken
 
 
-def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int = 100) -> Plan:
+def plan_sequences(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> Plan:
     """Patterns that use up the histogram: (lengths taken, how often each,
     number of sequences filled that way)."""
     order = np.argsort(lengths)
     lengths, counts = np.asarray(lengths)[order].astype(np.int64), np.asarray(counts)[order].astype(np.int64)
     left, plan = counts.copy(), []
 
-    def use(taken: np.ndarray, copies: int) -> None:
-        some = np.flatnonzero(taken)
-        plan.append((lengths[some], taken[some], copies))
-        left[:] -= taken * copies
-
-    whole = (lengths == capacity) & (left > 0)
-    if whole.any():
-        use(whole.astype(np.int64), int(left[whole][0]))
-    covered = np.zeros(len(lengths))
-    amounts: list[tuple[np.ndarray, float]] = []
-    target = left.astype(float)
-    open_ = target > 0
-    for _ in range(rounds if open_.any() else 0):
-        price = np.where(open_, lengths * np.exp(-(covered - covered[open_].min())), 0.0)
-        taken = best_pattern(lengths, price, capacity)
-        used = taken > 0
-        amount = float((target[used] / taken[used]).min()) / 4
-        covered[used] += taken[used] * amount / target[used]
-        amounts.append((taken, amount))
-    merged: dict[bytes, list] = {}
-    for taken, amount in amounts:
-        merged.setdefault(taken.tobytes(), [taken, 0.0])[1] += amount
-    scale = max(1.0, covered.max(initial=0.0))
-    for taken, amount in sorted(merged.values(), key=lambda x: -x[1]):
-        used = taken > 0
-        copies = min(int(amount / scale), int((left[used] // taken[used]).min()))
+    def use(some: np.ndarray, taken: np.ndarray, most: float) -> None:
+        copies = int(min(most, (left[some] // taken).min()))
         if copies:
-            use(taken, copies)
+            plan.append((lengths[some], taken, copies))
+            left[some] -= taken * copies
+
+    program = solve_program(lengths, counts, capacity)
+    patterns = [(*np.array(pattern).T, amount) for pattern, amount in program.items()]
+    for some, taken, amount in sorted(patterns, key=lambda x: -x[2]):
+        use(some, taken, amount)
+    # Rounding down leaves pieces over: the fullest patterns take one more each.
+    for some, taken, _ in sorted(patterns, key=lambda x: -int(lengths[x[0]] @ x[1])):
+        use(some, taken, 1)
+    solved = sum(copies for *_, copies in plan)
     while left.any():
         taken = _largest_first(left, lengths, capacity)
-        used = taken > 0
-        use(taken, int((left[used] // taken[used]).min()))
+        some = np.flatnonzero(taken)
+        use(some, taken[some], np.inf)
+    rest = sum(copies for *_, copies in plan) - solved
+    logger.info("%d sequences from the linear program, %d packed largest piece first", solved, rest)
     return plan
 
 
