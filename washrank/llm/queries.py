@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from washrank.llm.exact_dedup import duplicate_groups
 from washrank.llm.extraction import extract_main_text
 from washrank.llm.jaccard import near_duplicates
+from washrank.llm.lines import drop_repeated_lines
 from washrank.llm.packing import pack_documents
+from washrank.llm.periodic import find_periodic_runs
 from washrank.llm.pieces import decode_documents, encode_documents
 from washrank.llm.quality import score_quality
 from washrank.llm.sharding import assign_shards
+from washrank.llm.token_alignment import rate_alignment
 from washrank.llm.token_counts import count_tokens
 from washrank.llm.url_filter import judge_urls, label_by_words
 from washrank.llm.vector_search import top_products
@@ -104,3 +107,41 @@ def piece_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"),
         (F.col("decoded") == F.col("text")).alias("restored"),
     )
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them other documents hold already,
+    and a digest of the text without these."""
+    kept = drop_repeated_lines(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, the one with most periods, and
+    digests of all runs and of the text without their repeats."""
+    found = find_periodic_runs(docs)
+
+    def worth(run):
+        """Most periods first, then the smallest start and period."""
+        return F.struct((run["length"] / run["period"]).alias("periods"), -run["start"], -run["period"], run.alias("run"))
+
+    def line(run):
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    best = F.array_max(F.transform("runs", worth))["run"]
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.array_size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of two vocabularies side by side for every document, and how
+    common their pairings are in all documents."""
+    return rate_alignment(_table(spark, folder, "documents"))
