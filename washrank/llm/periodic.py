@@ -23,8 +23,9 @@ from washrank.llm.shingles import mix
 
 #: Periods below this are found by direct comparison.
 FIRST_SCALE = 8
-#: A batch of texts is taken in parts of about this many words.
-PART = 1 << 17
+#: About so many words are searched together, and about so many characters of
+#: text are split into words at a time.
+PART, SLICE = 1 << 17, 1 << 21
 
 
 def _paired(hashes: np.ndarray, apart: int) -> np.ndarray:
@@ -149,16 +150,16 @@ def periodic_runs(words: np.ndarray, longest: int, least: int = 24, powers: int
     return sorted((start, end, period) for (start, end), period in runs.items())
 
 
-def _parts(texts: list[list[bytes]]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``PART`` words each."""
+def _parts(sizes: list[int], enough: int) -> Iterator[tuple[int, int]]:
+    """Ranges whose sizes add up to about ``enough`` each."""
     first, total = 0, 0
-    for at, words in enumerate(texts):
-        total += len(words)
-        if total >= PART:
+    for at, size in enumerate(sizes):
+        total += size
+        if total >= enough:
             yield first, at + 1
             first, total = at + 1, 0
-    if first < len(texts):
-        yield first, len(texts)
+    if first < len(sizes):
+        yield first, len(sizes)
 
 
 def _runs_of(texts: list[list[bytes]], least: int, powers: int) -> list[list[tuple[int, int, int]]]:
@@ -167,7 +168,7 @@ def _runs_of(texts: list[list[bytes]], least: int, powers: int) -> list[list[tup
     searched together."""
     out: list[list[tuple[int, int, int]]] = [[] for _ in texts]
     by_size = sorted((at for at, words in enumerate(texts) if len(words) >= least), key=lambda at: len(texts[at]))
-    for low, high in _parts([texts[at] for at in by_size]):
+    for low, high in _parts([len(texts[at]) for at in by_size], PART):
         chosen = by_size[low:high]
         starts = np.cumsum([0] + [len(texts[at]) + 1 for at in chosen])
         words = np.empty(starts[-1], dtype=np.int64)
@@ -205,14 +206,18 @@ def find_periodic_runs(docs: DataFrame, least: int = 24, powers: int = 3, id_col
     gives an empty result; other columns of ``docs`` are ignored.
     """
 
+    def searched(texts: pd.Series) -> pd.DataFrame:
+        # bytes.split() parts at exactly the six ASCII white space characters.
+        words = [text.encode("utf-8", "replace").split() for text in texts]
+        runs = _runs_of(words, least, powers)
+        named = [[{"start": s, "length": n, "period": p} for s, n, p in found] for found in runs]
+        return pd.DataFrame({"runs": named, "collapsed": [collapse(w, r).decode("utf-8", "replace") for w, r in zip(words, runs)]})
+
     @F.pandas_udf("runs array<struct<start: long, length: long, period: long>>, collapsed string")
     def search(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in columns:
-            # bytes.split() parts at exactly the six ASCII white space characters.
-            words = [text.encode("utf-8", "replace").split() for text in texts]
-            runs = _runs_of(words, least, powers)
-            named = [[{"start": s, "length": n, "period": p} for s, n, p in found] for found in runs]
-            yield pd.DataFrame({"runs": named, "collapsed": [collapse(w, r).decode("utf-8", "replace") for w, r in zip(words, runs)]})
+            parts = [searched(texts[low:high]) for low, high in _parts(list(map(len, texts)), SLICE)]
+            yield pd.concat(parts, ignore_index=True) if parts else searched(texts)
 
     found = search(F.coalesce(F.col(text_col), F.lit(""))).alias("found")
     return docs.select(F.col(id_col).alias("doc_id"), found).select("doc_id", "found.runs", "found.collapsed")
