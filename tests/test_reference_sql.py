@@ -11,7 +11,7 @@ import pytest
 from washrank import jobs
 from washrank.jobs_sql import ORACLE_SQL
 
-TABLES = ("poles", "washes", "inspections", "faults", "crews")
+TABLES = ("poles", "washes", "inspections", "faults", "crews", "aliases", "positions")
 
 
 def _norm(v):

@@ -163,6 +163,17 @@ class PlanRules:
         return self.daily_capacity * self.horizon_days
 
 
+@dataclass(frozen=True)
+class Area:
+    """Where the utility works, in degrees, and how near to a pole's position
+    a report must have been made to belong to it."""
+
+    lat: tuple[float, float] = (-13.0, -11.0)
+    lon: tuple[float, float] = (-78.0, -76.0)
+    reach_m: float = 30.0
+    earth_radius_m: float = 6_371_000.0
+
+
 @dataclass(frozen=True)
 class Settings:
     """Everything a run needs; one scoring date for the whole run."""
@@ -173,6 +184,7 @@ class Settings:
     scoring: ScoringRules = field(default_factory=ScoringRules)
     model: ModelRules = field(default_factory=ModelRules)
     plan: PlanRules = field(default_factory=PlanRules)
+    area: Area = field(default_factory=Area)
 
 
 DEFAULT = Settings()

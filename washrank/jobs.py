@@ -8,6 +8,8 @@ date 2025-07-01, 120 poles a day for 30 days.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from washrank.config import TABLES, TableDef
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
-from washrank.plans import features, linking, model, operations, planning, quality, signals
+from washrank.plans import features, linking, model, operations, planning, quality, recovery, signals, snapshots
 from washrank.sources.tables import read_inputs, read_table
 from washrank.sources.tables import validate_inputs as validate_inputs_report
 from washrank.workspace import fresh_dir, materialize
@@ -23,7 +25,7 @@ from washrank.workspace import fresh_dir, materialize
 _ALL = ("poles", "washes", "inspections", "faults")
 
 #: Session setting: spread each input over so many partitions after its scan.
-SCAN_PARTITIONS = "washrank.scan.partitions"
+SCAN_PARTITIONS = "spark.washrank.scan.partitions"
 
 #: The four tables and the repair orders, which name their poles in columns of their own.
 WITH_REPAIRS = TABLES + (TableDef("repairs", ("pole_ref", "plate", "old_ref"), "repair_id", "repaired_at"),)
@@ -284,6 +286,16 @@ def approx_priority_deciles(spark: SparkSession, folder: str) -> DataFrame:
     return signals.approx_deciles(priority_target(spark, folder), "target_score")
 
 
+#: The cutoffs of the backtest: each has a whole year of follow-up.
+BACKTEST_CUTOFFS = tuple(dt.datetime(year, 1, 1) for year in (2022, 2023, 2024, 2025))
+
+
+def backtest_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Per past cutoff and priority as known then, how many poles failed in
+    the year after it and how dirty they were found."""
+    return snapshots.backtest_priority(_linked(spark, folder), BACKTEST_CUTOFFS)
+
+
 def fault_risk_all_poles(spark: SparkSession, folder: str) -> DataFrame:
     """Fault risk for every register key."""
     lk = _linked(spark, folder)
@@ -483,7 +495,6 @@ def upsert_keyed_washes(spark: SparkSession, folder: str) -> DataFrame:
     later ones merged in by wash id."""
     from washrank.streaming.incremental import merge_keyed
     from washrank.functions.temporal import ntz_literal
-    import datetime as dt
 
     t = _tables(spark, folder, ("poles", "washes"))
     keyed = linking.linked(t, "washes").select(*t["washes"].columns, "asset_id")
@@ -548,6 +559,17 @@ def alias_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return linking.alias_bridge(lk.bridge, listed.unionByName(linking.legacy_aliases(lk.register())))
 
 
+def recover_unmatched_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched event rows won back by the hand-kept alias list, then by the
+    position of the report, with a report of what each of the two links."""
+    lk = _linked(spark, folder)
+    unmatched = _unmatched_reports(lk).select("source_table", "event_id", "resolved_id")
+    extra = {name: read_table(spark, f"{folder}/{name}.parquet", name) for name in ("aliases", "positions")}
+    rounds = [recovery.by_alias(extra["aliases"], lk), recovery.by_position(extra["positions"], lk)]
+    dest = fresh_dir(spark, "recovered")
+    return recovery.recover_to(unmatched, rounds, dest)
+
+
 def priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """High observed-priority poles grouped into one geographic cluster per
     active crew."""

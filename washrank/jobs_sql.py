@@ -371,6 +371,59 @@ CREW_MONTHLY_WASHES_SQL = (
     f"count(DISTINCT asset_id) AS n_poles FROM {linked('washes', True)} GROUP BY ALL"
 )
 
+
+
+def _backtest(year: int) -> str:
+    """One cutoff of the backtest: the target from what was logged before it,
+    held against what happened in the year after it and was logged since."""
+    cut, end = (f"TIMESTAMP '{y}-01-01 00:00:00'" for y in (year, year + 1))
+    known = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE logged_at < {cut})" for t in ("washes", "inspections", "faults"))
+
+    def later(table: str, time: str, columns: str) -> str:
+        inside = f"logged_at >= {cut} AND {time} >= {cut} AND {time} < {end}"
+        return f"(SELECT asset_id, {columns} FROM {linked(table)} WHERE asset_id IS NOT NULL AND {inside} GROUP BY asset_id)"
+
+    faults = later("faults", "fault_at", f"bool_or({_weight('fault_level')} = 3) AS critical")
+    dirt = later("inspections", "inspected_at", f"sum({_dirt('dirt_level')}) AS dirt, count({_dirt('dirt_level')}) AS n")
+    return (
+        f"SELECT {cut} AS cutoff, target_priority, count(*) AS n_poles, count(critical) AS n_faulted, "
+        "count(*) FILTER (critical) AS n_critical, count(critical) / count(*) AS fault_rate, "
+        "CASE WHEN sum(n) > 0 THEN sum(dirt) / sum(n) END AS mean_dirt "
+        f"FROM (WITH {known} {PRIORITY_TARGET_SQL.replace(AS_OF, cut)}) t "
+        f"LEFT JOIN {faults} f ON t.asset_id = f.asset_id LEFT JOIN {dirt} d ON t.asset_id = d.asset_id GROUP BY target_priority"
+    )
+
+
+BACKTEST_PRIORITY_SQL = " UNION ALL ".join(_backtest(year) for year in (2022, 2023, 2024, 2025))
+
+
+def _placed(table: str, key: str) -> str:
+    """Usable positions, with exchanged latitudes and longitudes put right."""
+    straight, swapped = ("{} BETWEEN -13 AND -11 AND {} BETWEEN -78 AND -76".format(*c) for c in (("lat", "lon"), ("lon", "lat")))
+    return (
+        f"(SELECT DISTINCT {key} AS k, CASE WHEN {straight} THEN lat ELSE lon END AS lat, CASE WHEN {straight} THEN lon ELSE lat END AS lon "
+        f"FROM {table} WHERE {key} IS NOT NULL AND (({straight}) OR ({swapped})))"
+    )
+
+
+_METRES = (
+    "2 * 6371000 * asin(least(1.0, sqrt(pow(sin((radians(q.lat) - radians(p.lat)) / 2), 2) + cos(radians(p.lat)) * cos(radians(q.lat)) "
+    "* pow(sin((radians(q.lon) - radians(p.lon)) / 2), 2))))"
+)
+
+RECOVER_UNMATCHED_EVENTS_SQL = (
+    f"WITH u AS ({UNMATCHED_EVENTS_SQL}), keys AS MATERIALIZED (SELECT asset_id FROM {BRIDGE}), "
+    f"a AS (SELECT alias_clean AS resolved_id, min(code_clean) AS asset_id FROM {cleaned('aliases', ('alias', 'code'))} "
+    "WHERE alias_clean IS NOT NULL AND code_clean IN (SELECT asset_id FROM keys) GROUP BY ALL HAVING count(DISTINCT code_clean) = 1), "
+    f"near AS (SELECT p.k, min({_METRES}) AS distance_m, arg_min(q.k, ({_METRES}, q.k)) AS asset_id "
+    f"FROM {_placed('positions', 'report_id')} p JOIN {_placed(cleaned('poles'), 'resolved_id')} q "
+    f"ON q.lat BETWEEN p.lat - 0.001 AND p.lat + 0.001 AND q.lon BETWEEN p.lon - 0.001 AND p.lon + 0.001 WHERE {_METRES} <= 30 GROUP BY p.k) "
+    "SELECT source_table, event_id, u.resolved_id, coalesce(a.asset_id, near.asset_id) AS asset_id, "
+    "CASE WHEN a.asset_id IS NOT NULL THEN 'alias' WHEN near.asset_id IS NOT NULL THEN 'posicion' END AS link_method, "
+    "CASE WHEN a.asset_id IS NULL THEN distance_m END AS distance_m "
+    "FROM u LEFT JOIN a ON u.resolved_id = a.resolved_id LEFT JOIN near ON u.event_id = near.k"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_code": NORMALIZE_CODE_SQL,
     "repair_ocr_digits": REPAIR_OCR_DIGITS_SQL,
@@ -406,4 +459,6 @@ ORACLE_SQL: dict[str, str] = {
     "current_wash_debt": CURRENT_WASH_DEBT_SQL,
     "fault_wash_age": FAULT_WASH_AGE_SQL,
     "crew_monthly_washes": CREW_MONTHLY_WASHES_SQL,
+    "backtest_priority": BACKTEST_PRIORITY_SQL,
+    "recover_unmatched_events": RECOVER_UNMATCHED_EVENTS_SQL,
 }

@@ -47,12 +47,26 @@ def unswapped(df: DataFrame) -> DataFrame:
     )
 
 
-def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+def placed_in(df: DataFrame, lat: tuple[float, float], lon: tuple[float, float]) -> DataFrame:
+    """The rows of ``df`` whose position lies within the given limits, with
+    ``lat`` and ``lon`` exchanged where only that brings it there."""
+
+    def inside(a: str, b: str) -> Column:
+        return F.col(a).between(*lat) & F.col(b).between(*lon)
+
+    straight = inside("lat", "lon")
+    found = df.filter(straight | inside("lon", "lat"))
+    return found.withColumns(
+        {"lat": F.when(straight, F.col("lat")).otherwise(F.col("lon")), "lon": F.when(straight, F.col("lon")).otherwise(F.col("lat"))}
+    )
+
+
+def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius_m: float = EARTH_RADIUS_M) -> Column:
     """Great-circle distance in metres."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.lit(2 * radius_m) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
 def _cube(x: Column, y: Column, z: Column, side: float) -> list[Column]:
@@ -67,12 +81,13 @@ def nearest_within(
     target_id: str,
     lat: str = "lat",
     lon: str = "lon",
+    radius_m: float = EARTH_RADIUS_M,
 ) -> DataFrame:
     """For each point with a valid position, the nearest target within
     ``max_m`` metres (ties to the smaller target id): ``point_id``,
     ``target_id`` and ``distance_m``.  Points with no target in reach are
     absent."""
-    side = 2 * math.sin(max_m / (2 * EARTH_RADIUS_M))
+    side = 2 * math.sin(max_m / (2 * radius_m))
     t = targets.filter(valid_position(F.col(lat), F.col(lon))).select(
         F.col(target_id).alias("_tid"), F.col(lat).alias("_tlat"), F.col(lon).alias("_tlon")
     ).distinct()
@@ -92,7 +107,7 @@ def nearest_within(
         (F.col("_bz") + F.col("_o")[2]).alias("_cz"),
     )
     pairs = around.join(t, on=["_cx", "_cy", "_cz"], how="inner")
-    dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon"))
+    dist = haversine_m(F.col("_plat"), F.col("_plon"), F.col("_tlat"), F.col("_tlon"), radius_m)
     close = pairs.withColumn("distance_m", dist).filter(F.col("distance_m") <= F.lit(max_m))
     best = close.groupBy("_pid").agg(F.min_by(F.struct("distance_m", "_tid"), F.struct("distance_m", "_tid")).alias("_b"))
     return best.select(

@@ -53,11 +53,24 @@ class OrderIndex:
     total: int
     n_distinct: int
 
-    def percentile(self) -> DataFrame:
-        """Key columns and ``pct``: (rows below + (rows equal + 1) / 2) / rows."""
-        n = float(self.total) if self.total else 1.0
-        pct = (F.col(BELOW) + (F.col(COUNT) + F.lit(1)) / F.lit(2.0)) / F.lit(n)
-        return self.table.select(*[k.name for k in self.keys], pct.alias("pct"))
+    def percentile(self, at: str | None = None) -> DataFrame:
+        """Key columns, ``_cnt`` and ``pct``: (rows below + (rows equal + 1) /
+        2) / rows.  With ``at``, the first key, each of its values is ranked on
+        its own."""
+        first, rows, table = F.lit(0), F.lit(self.total or 1), self.table
+        if at:
+            sizes = table.groupBy(at).agg(F.min(BELOW).alias("_first"), F.sum(COUNT).alias("_rows"))
+            table, first, rows = table.join(F.broadcast(sizes), at), F.col("_first"), F.col("_rows")
+        pct = (F.col(BELOW) - first + (F.col(COUNT) + F.lit(1)) / F.lit(2.0)) / rows.cast("double")
+        return table.select(*[k.name for k in self.keys], COUNT, pct.alias("pct"))
+
+    def spans(self, at: str | None = None) -> dict:
+        """First position and number of rows of each value of ``at``, the
+        first key; without it, of the whole table under None."""
+        if not at:
+            return {None: (0, self.total)}
+        sizes = self.table.groupBy(at).agg(F.min(BELOW), F.sum(COUNT)).collect()
+        return {value: (first, rows) for value, first, rows in sizes}
 
     def values_at(self, positions: Sequence[int]) -> dict[int, tuple]:
         """Sort-key values of the rows at the given 0-based positions."""
@@ -96,40 +109,31 @@ def order_index(df: DataFrame, keys: Sequence[SortKey]) -> OrderIndex:
     return OrderIndex(materialize(table), keys, int(stats["rows"] or 0), int(stats["n"]))
 
 
-def percentile_rank(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the average-rank percentile of ``value`` among the
-    non-NULL values of ``df``, ascending, in (0, 1]; NULL stays NULL."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
-    pct = idx.percentile().withColumnRenamed("pct", out)
-    return df.join(pct, on=value, how="left")
-
-
 def linear_quantile_edges(idx: OrderIndex, n_bins: int) -> list[float]:
-    """The ``n_bins + 1`` quantiles at 0, 1/n_bins, ..., 1 of a single
-    numeric key, linearly interpolated between order statistics exactly as
-    NumPy's default method computes them."""
-    n = idx.total
-    if n == 0:
-        return []
-    probs = []
-    for k in range(n_bins + 1):
-        step = 1.0 / n_bins
-        p = 1.0 if k == n_bins else k * step
-        probs.append((p * 100.0) / 100.0)
-    spots = []
-    for p in probs:
-        h = (n - 1) * p
-        lo = math.floor(h)
-        hi = min(lo + 1, n - 1)
-        spots.append((p, h, lo, hi))
-    values = idx.values_at([s[2] for s in spots] + [s[3] for s in spots])
-    edges = []
-    for _, h, lo, hi in spots:
-        a = float(values[lo][0])
-        b = float(values[hi][0])
-        g = h - lo
-        d = b - a
-        edges.append(b - d * (1.0 - g) if g >= 0.5 else a + d * g)
+    """The quantile edges of a single numeric key over the whole table."""
+    return quantile_edges_at(idx, n_bins)[None]
+
+
+def quantile_edges_at(idx: OrderIndex, n_bins: int, at: str | None = None) -> dict:
+    """The ``n_bins + 1`` quantiles at 0, 1/n_bins, ..., 1 of the last key, a
+    number, linearly interpolated between order statistics exactly as NumPy's
+    default method computes them; one list for each value of ``at`` (see
+    :meth:`OrderIndex.spans`)."""
+    spots = {}
+    for value, (first, n) in idx.spans(at).items():
+        spots[value] = []
+        for k in range(n_bins + 1 if n else 0):
+            p = 1.0 if k == n_bins else k * (1.0 / n_bins)
+            h = (n - 1) * ((p * 100.0) / 100.0)
+            lo = math.floor(h)
+            spots[value].append((h - lo, first + lo, first + min(lo + 1, n - 1)))
+    values = idx.values_at([place for found in spots.values() for _, *places in found for place in places])
+    edges = {}
+    for value, found in spots.items():
+        edges[value] = []
+        for g, lo, hi in found:
+            a, b = float(values[lo][-1]), float(values[hi][-1])
+            edges[value].append(b - (b - a) * (1.0 - g) if g >= 0.5 else a + (b - a) * g)
     return edges
 
 
@@ -144,14 +148,6 @@ def bin_by_edges(col: Column, edges: Sequence[float]) -> Column:
     return F.when(col.isNull(), F.lit(None).cast("long")).otherwise(F.greatest(F.lit(1), below).cast("long"))
 
 
-def decile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10) -> DataFrame:
-    """Add ``out``: the quantile bin (1..n_bins, fewer when edges repeat) of
-    ``value`` over its non-NULL values."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
-    edges = linear_quantile_edges(idx, n_bins)
-    return df.withColumn(out, bin_by_edges(F.col(value), edges))
-
-
 def positions(df: DataFrame, keys: Sequence[SortKey], out: str = "position") -> DataFrame:
     """The key columns of every row of ``df`` with ``out``: its 1-based place
     in the order of ``keys``.  Rows equal in all key columns are

@@ -1,6 +1,10 @@
 """Per-pole signals: inspection ages, soiling rate, fault risk and the
 observed priority target.
 
+Most functions take ``at``, the name of a date column: then everything is worked
+out once for each of its values, as known at that date
+(:mod:`washrank.plans.snapshots`).
+
 The expensive steps are one as-of join (inspections against washes) and a
 handful of per-pole aggregations, all of which Spark runs as partial then
 final hash aggregations.  Global ranks and quantile bins use the exact,
@@ -13,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washrank.config import DEFAULT, Settings
@@ -21,7 +25,7 @@ from washrank.functions.levels import dirt_score, level_is, severity_weight
 from washrank.functions.numeric import quantise
 from washrank.functions.temporal import elapsed_days, ntz_literal, recency_weight
 from washrank.operators.asof import asof_latest
-from washrank.operators.ordering import SortKey, bin_by_edges, linear_quantile_edges, order_index
+from washrank.operators.ordering import COUNT, SortKey, bin_by_edges, order_index, quantile_edges_at
 from washrank.plans import linking
 from washrank.workspace import materialize
 
@@ -75,6 +79,11 @@ class Linked:
         return linking.pole_install_dates(self.register())
 
 
+def per_pole(at: str | None = None) -> list[str]:
+    """What identifies a pole: its key, and the date when there are several."""
+    return [at, "asset_id"] if at else ["asset_id"]
+
+
 # ---- inspection ages ---------------------------------------------------------
 
 def _inspections(lk: Linked) -> DataFrame:
@@ -88,9 +97,15 @@ def latest_prior_wash(lk: Linked) -> DataFrame:
     return prior_wash(_inspections(lk), lk.wash_times())
 
 
-def prior_wash(inspections: DataFrame, washes: DataFrame) -> DataFrame:
+def prior_wash(inspections: DataFrame, washes: DataFrame, at: str | None = None) -> DataFrame:
     """Linked inspections with ``prior_wash_at`` from linked washes."""
-    return asof_latest(inspections, washes, key="asset_id", left_time="inspected_at", right_time="washed_at", out="prior_wash_at")
+    key = "asset_id"
+    if at:
+        key = "_pole_at"
+        own = F.concat(F.col("asset_id"), F.lit(" "), F.col(at).cast("string"))
+        inspections, washes = inspections.withColumn(key, own), washes.withColumn(key, own)
+    found = asof_latest(inspections, washes, key=key, left_time="inspected_at", right_time="washed_at", out="prior_wash_at")
+    return found.drop("_pole_at")
 
 
 def inspection_ages(lk: Linked) -> DataFrame:
@@ -100,12 +115,14 @@ def inspection_ages(lk: Linked) -> DataFrame:
     return ages_of(_inspections(lk), lk.wash_times(), lk.install_dates(), lk.settings)
 
 
-def ages_of(inspections: DataFrame, washes: DataFrame, installs: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def ages_of(
+    inspections: DataFrame, washes: DataFrame, installs: DataFrame, settings: Settings = DEFAULT, at: str | None = None
+) -> DataFrame:
     """Inspection ages from already linked inspections
     (inspection_id, asset_id, inspected_at, dirt_level), washes
     (asset_id, washed_at) and installation dates (asset_id, installed_at)."""
     s = settings.scoring
-    prior = prior_wash(inspections, washes)
+    prior = prior_wash(inspections, washes, at)
     joined = prior.join(installs.select("asset_id", "installed_at"), on="asset_id", how="left")
     reset_at = F.coalesce(F.col("prior_wash_at"), F.col("installed_at"))
     source = (
@@ -115,7 +132,7 @@ def ages_of(inspections: DataFrame, washes: DataFrame, installs: DataFrame, sett
     )
     return joined.select(
         "inspection_id",
-        "asset_id",
+        *per_pole(at),
         F.col("inspected_at").cast("timestamp_ntz").alias("inspected_at"),
         "dirt_level",
         reset_at.cast("timestamp_ntz").alias("reset_at"),
@@ -124,15 +141,15 @@ def ages_of(inspections: DataFrame, washes: DataFrame, installs: DataFrame, sett
     )
 
 
-def usable_inspections(ages: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def usable_inspections(ages: DataFrame, settings: Settings = DEFAULT, at: str | None = None) -> DataFrame:
     """Inspections with a known pole, a known age and a recognised dirt level."""
     scored = ages.withColumn("dirt_score", dirt_score(F.col("dirt_level"), settings.scoring))
     return scored.filter(
         F.col("asset_id").isNotNull() & F.col("days_since_reset").isNotNull() & F.col("dirt_score").isNotNull()
-    ).select("inspection_id", "asset_id", "days_since_reset", "dirt_score")
+    ).select("inspection_id", *per_pole(at), "days_since_reset", "dirt_score")
 
 
-def soiling_rate(usable: DataFrame) -> DataFrame:
+def soiling_rate(usable: DataFrame, at: str | None = None) -> DataFrame:
     """Per pole: least-squares slope (with intercept) of dirt score on days
     since reset, pooled over all wash cycles; NULL unless the days take two
     distinct values; negative slopes become 0.  Plus count, mean and maximum
@@ -142,7 +159,7 @@ def soiling_rate(usable: DataFrame) -> DataFrame:
     equal slopes rank equal whatever the summation order.
     """
     x, y = F.col("days_since_reset").cast("double"), F.col("dirt_score")
-    agg = usable.groupBy("asset_id").agg(
+    agg = usable.groupBy(*per_pole(at)).agg(
         F.regr_slope(y, x).alias("_slope"),
         F.min("days_since_reset").alias("_xmin"),
         F.max("days_since_reset").alias("max_days_since_reset"),
@@ -153,7 +170,7 @@ def soiling_rate(usable: DataFrame) -> DataFrame:
     raw = F.when(F.col("max_days_since_reset") > F.col("_xmin"), F.col("_slope"))
     slope = quantise(F.when(raw < 0, F.lit(0.0)).otherwise(raw))
     return agg.select(
-        "asset_id",
+        *per_pole(at),
         slope.alias("slope"),
         F.col("n_inspections").cast("long"),
         "dirt_mean",
@@ -164,11 +181,11 @@ def soiling_rate(usable: DataFrame) -> DataFrame:
 
 # ---- faults --------------------------------------------------------------------
 
-def fault_recency(faults: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def fault_recency(faults: DataFrame, settings: Settings = DEFAULT, at: str | None = None) -> DataFrame:
     """Faults with ``days`` to the scoring date, ``recency`` and ``decayed``
     (severity weight times recency); NULL for undated faults."""
     s = settings.scoring
-    days = elapsed_days(F.col("fault_at"), ntz_literal(settings.as_of))
+    days = elapsed_days(F.col("fault_at"), F.col(at) if at else ntz_literal(settings.as_of))
     return (
         faults.withColumn("days", days)
         .withColumn("recency", recency_weight(F.col("days"), s.decay_days))
@@ -192,83 +209,98 @@ def fault_counts(faults_linked: DataFrame, settings: Settings = DEFAULT) -> Data
     )
 
 
-def percentile_of(df: DataFrame, value: str, out: str, salts: int = 16) -> DataFrame:
+#: A value on more than one in so many rows is frequent; no table has more
+#: frequent values than this.
+FREQUENT = 1000
+
+
+def percentile_of(df: DataFrame, value: str, out: str, at: str | None = None) -> DataFrame:
     """``df`` with ``out``: the average-rank percentile of ``value`` among its
-    non-NULL values (``df`` should be materialized: it is read twice).
+    non-NULL values (``df`` should be materialized: it is read more than once).
 
-    A few values may hold most rows, so the join back goes by value and salt:
-    the percentile of each distinct value is repeated once per salt.  Rows
-    without a value get salts of their own and match nothing.
+    A few values may hold most rows and would meet in one task of the join
+    back.  Their percentiles are told to every task; the others are joined.
     """
-    key, salt = "_rank_key", "_rank_salt"
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    keyed = df.withColumn(key, F.col(value)).withColumn(salt, spread)
-    idx = order_index(keyed.select(key).filter(F.col(key).isNotNull()), [SortKey(key)])
-    pct = (
-        idx.percentile()
-        .withColumnRenamed("pct", out)
-        .withColumn(salt, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-    )
-    return keyed.join(pct, on=[key, salt], how="left").drop(key, salt)
+    keys = [at, value] if at else [value]
+    idx = order_index(df.select(*keys).filter(F.col(value).isNotNull()), [SortKey(k) for k in keys])
+    pct = idx.percentile(at).withColumnRenamed("pct", out)
+    frequent = F.col(COUNT) * FREQUENT > idx.total
+    told = df.join(F.broadcast(pct.filter(frequent).drop(COUNT)), on=keys, how="left")
+    settled = F.col(value).isNull() | F.col(out).isNotNull()
+    rest = told.filter(~settled).drop(out).join(pct.filter(~frequent).drop(COUNT), on=keys, how="left")
+    return told.filter(settled).unionByName(rest).select(*df.columns, out)
 
 
-def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def fault_risk(faults_linked: DataFrame, settings: Settings = DEFAULT, at: str | None = None) -> DataFrame:
     """Per pole with a fault: counts, the sum of time-decayed severities
     (undated faults add 0) and ``risk_score``, the percentile of that sum
     among these poles; all 0 when no sum is positive."""
     s = settings.scoring
-    rec = fault_recency(faults_linked.filter(F.col("asset_id").isNotNull()), settings)
-    per_pole = rec.groupBy("asset_id").agg(
+    rec = fault_recency(faults_linked.filter(F.col("asset_id").isNotNull()), settings, at)
+    sums = rec.groupBy(*per_pole(at)).agg(
         F.count_if(level_is(F.col("fault_level"), s.low_level)).alias("n_low_faults"),
         F.count_if(level_is(F.col("fault_level"), s.critical_level)).alias("n_critical_faults"),
         F.coalesce(F.sum("decayed"), F.lit(0.0)).alias("decayed_sum"),
     )
-    per_pole = materialize(per_pole.withColumn("_q", quantise(F.col("decayed_sum"))))
-    ranked = percentile_of(per_pole, "_q", "risk_score")
-    any_positive = per_pole.filter(F.col("_q") > 0).limit(1).count() > 0
-    risk = F.col("risk_score") if any_positive else F.lit(0.0)
+    sums = materialize(sums.withColumn("_q", quantise(F.col("decayed_sum"))))
+    ranked = percentile_of(sums, "_q", "risk_score", at)
     return ranked.select(
-        "asset_id",
+        *per_pole(at),
         F.col("n_low_faults").cast("long"),
         F.col("n_critical_faults").cast("long"),
         "decayed_sum",
-        risk.cast("double").alias("risk_score"),
+        F.when(_has_positive(sums, "_q", at), F.col("risk_score")).otherwise(F.lit(0.0)).alias("risk_score"),
     )
 
 
+def _has_positive(df: DataFrame, value: str, at: str | None) -> Column:
+    """Whether any ``value`` is above 0, for each date of ``at``."""
+    above = df.filter(F.col(value) > 0)
+    if not at:
+        return F.lit(not above.isEmpty())
+    return F.col(at).isin([ntz_literal(row[0]) for row in above.select(at).distinct().collect()])
+
+
 # ---- target ----------------------------------------------------------------------
 
-def rate_percentile(soiling: DataFrame) -> DataFrame:
+def rate_percentile(soiling: DataFrame, at: str | None = None) -> DataFrame:
     """Soiling rows with ``rate_score``, the percentile of the slope among
     non-NULL slopes."""
-    return percentile_of(soiling, "slope", "rate_score")
+    return percentile_of(soiling, "slope", "rate_score", at)
 
 
-def quantile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10) -> DataFrame:
+def quantile_bins(df: DataFrame, value: str, out: str, n_bins: int = 10, at: str | None = None) -> DataFrame:
     """``df`` with ``out``: the 1-based quantile bin of ``value`` (edges at
     0, 1/n, ..., 1 with linear interpolation; repeated edges kept once)."""
-    idx = order_index(df.select(value).filter(F.col(value).isNotNull()), [SortKey(value)])
-    edges = linear_quantile_edges(idx, n_bins)
-    return df.withColumn(out, bin_by_edges(F.col(value), edges))
-
-
-def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    keys = [at, value] if at else [value]
+    idx = order_index(df.select(*keys).filter(F.col(value).isNotNull()), [SortKey(k) for k in keys])
+    edges = quantile_edges_at(idx, n_bins, at)
+    if not at:
+        return df.withColumn(out, bin_by_edges(F.col(value), edges[None]))
+    bins = F.lit(None).cast("long")
+    for date, own in edges.items():
+        bins = F.when(F.col(at) == ntz_literal(date), bin_by_edges(F.col(value), own)).otherwise(bins)
+    return df.withColumn(out, bins)
+
+
+def priority_target(soiling: DataFrame, risk: DataFrame, settings: Settings = DEFAULT, at: str | None = None) -> DataFrame:
     """Per pole with a usable inspection: soiling columns, fault columns (0
     when none), ``rate_score``, the blended ``target_score`` and its decile
     ``target_priority``.  Poles with faults but no usable inspection drop
     out here; see :func:`fault_risk_all_poles`.  ``soiling`` should be
     materialized: the rank reads it twice."""
     s = settings.scoring
-    rated = rate_percentile(soiling)
-    joined = rated.join(risk.select("asset_id", "n_low_faults", "n_critical_faults", "risk_score"), on="asset_id", how="left")
+    rated = rate_percentile(soiling, at)
+    faults = risk.select(*per_pole(at), "n_low_faults", "n_critical_faults", "risk_score")
+    joined = rated.join(faults, on=per_pole(at), how="left")
     filled = joined.fillna({"n_low_faults": 0, "n_critical_faults": 0, "risk_score": 0.0})
     target = F.lit(s.rate_weight) * F.coalesce(F.col("rate_score"), F.lit(0.0)) + F.lit(s.risk_weight) * F.coalesce(
         F.col("risk_score"), F.lit(0.0)
     )
     scored = materialize(filled.withColumn("target_score", target))
-    binned = quantile_bins(scored, "target_score", "target_priority", s.n_bins)
+    binned = quantile_bins(scored, "target_score", "target_priority", s.n_bins, at)
     return binned.select(
-        "asset_id", "slope", "n_inspections", "dirt_mean", "max_days_since_reset", "n_low_faults", "n_critical_faults",
+        *per_pole(at), "slope", "n_inspections", "dirt_mean", "max_days_since_reset", "n_low_faults", "n_critical_faults",
         "risk_score", "rate_score", "target_score", "target_priority",
     )
 
