@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from washrank.config import TABLES, TableDef
+from washrank.config import TABLES, Settings, TableDef
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
 from washrank.plans import features, linking, model, operations, planning, quality, recovery, signals, snapshots
@@ -441,9 +441,13 @@ def plan_by_crew(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def link_defined_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """The four tables and the repair orders linked to the register."""
+    """The four tables and the repair orders linked to the register, each
+    written with its original columns."""
+    from washrank.plans.run import consolidate_to
+
     tables = _tables(spark, folder, _ALL + ("repairs",))
-    return linking.consolidated_rows(linking.consolidate(tables, definitions=WITH_REPAIRS), WITH_REPAIRS)
+    keyed = consolidate_to(spark, tables, fresh_dir(spark, "defined-tables"), Settings(tables=WITH_REPAIRS))
+    return linking.consolidated_rows(keyed, WITH_REPAIRS)
 
 
 def run_wash_priority(spark: SparkSession, folder: str) -> DataFrame:
@@ -570,6 +574,13 @@ def recover_unmatched_events(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.recover_to(unmatched, rounds, dest)
 
 
+def match_near_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each identifier of unmatched events with the one register key that is
+    one typing error away."""
+    lk = _linked(spark, folder)
+    return recovery.near_spellings(_unmatched_reports(lk), lk.bridge)
+
+
 def priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """High observed-priority poles grouped into one geographic cluster per
     active crew."""

@@ -424,6 +424,14 @@ RECOVER_UNMATCHED_EVENTS_SQL = (
     "FROM u LEFT JOIN a ON u.resolved_id = a.resolved_id LEFT JOIN near ON u.event_id = near.k"
 )
 
+MATCH_NEAR_SPELLINGS_SQL = (
+    f"WITH u AS (SELECT resolved_id, count(*) AS n_events FROM ({UNMATCHED_EVENTS_SQL}) WHERE resolved_id IS NOT NULL GROUP BY resolved_id), "
+    f"n AS (SELECT u.resolved_id, count(*) AS n_near, min(b.asset_id) AS asset_id FROM u JOIN {BRIDGE} b "
+    "ON abs(length(u.resolved_id) - length(b.asset_id)) <= 1 AND levenshtein(u.resolved_id, b.asset_id) = 1 GROUP BY u.resolved_id) "
+    "SELECT u.resolved_id, n_events, coalesce(n_near, 0) AS n_near, CASE WHEN n_near = 1 THEN asset_id END AS asset_id "
+    "FROM u LEFT JOIN n ON u.resolved_id = n.resolved_id"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_code": NORMALIZE_CODE_SQL,
     "repair_ocr_digits": REPAIR_OCR_DIGITS_SQL,
@@ -461,4 +469,5 @@ ORACLE_SQL: dict[str, str] = {
     "crew_monthly_washes": CREW_MONTHLY_WASHES_SQL,
     "backtest_priority": BACKTEST_PRIORITY_SQL,
     "recover_unmatched_events": RECOVER_UNMATCHED_EVENTS_SQL,
+    "match_near_spellings": MATCH_NEAR_SPELLINGS_SQL,
 }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from washrank.config import DEFAULT, EVENT_TABLES, REGISTER, TABLES, IdRules, TableDef, table_def
-from washrank.functions.identifiers import normalize_id, rule_label, rule_number, rule_value
+from washrank.functions.identifiers import as_text, normalize_id, rule_label, rule_number, rule_value
 from washrank.sources.tables import check_inputs, column_or_null, known_tables
 
 # Prefix of the stand-in join key of rows with no identifier.  It holds a
@@ -147,6 +147,17 @@ def linked(tables: Mapping[str, DataFrame], name: str, bridge: DataFrame | None
     return attach_asset_id(resolve_table(df, name, rules), bridge)
 
 
+def stored_bridge(register: DataFrame) -> DataFrame:
+    """The key bridge of a register that was linked and stored before."""
+    return register.filter("has_id").select("resolved_id", "asset_id").distinct()
+
+
+def _ids_as_text(df: DataFrame, id_columns: tuple[str, ...]) -> DataFrame:
+    """``df`` with its identifier columns as text, even where they are numbers."""
+    numbers = [field for field in df.schema.fields if field.name in id_columns and field.dataType.simpleString() != "string"]
+    return df.withColumns({field.name: as_text(F.col(field.name), field.dataType) for field in numbers}) if numbers else df
+
+
 def consolidate(
     tables: Mapping[str, DataFrame], rules: IdRules = DEFAULT.ids, definitions: tuple[TableDef, ...] = TABLES
 ) -> dict[str, DataFrame]:
@@ -157,8 +168,8 @@ def consolidate(
     tables = known_tables(tables, definitions)
     check_inputs(tables, definitions)
     columns = {t.name: t.id_columns for t in definitions if tables.get(t.name) is not None}
-    bridge = canonical_ids(tables[REGISTER], rules, columns[REGISTER])
-    resolved = {name: resolve_ids(tables[name], ids, rules) for name, ids in columns.items()}
+    bridge = canonical_ids(_ids_as_text(tables[REGISTER], columns[REGISTER]), rules, columns[REGISTER])
+    resolved = {name: resolve_ids(_ids_as_text(tables[name], ids), ids, rules) for name, ids in columns.items()}
     return {
         name: df.withColumn("asset_id", F.col("resolved_id")) if name == REGISTER else attach_asset_id(df, bridge)
         for name, df in resolved.items()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from washrank.operators.geo import nearest_within, placed_in
+from washrank.operators.spelling import one_edit_apart
 from washrank.plans.linking import listed_aliases
 from washrank.plans.signals import Linked
 from washrank.sources.sinks import write_table
@@ -58,6 +59,21 @@ def by_position(positions: DataFrame, lk: Linked) -> Round:
     return "posicion", match
 
 
+def near_spellings(unmatched: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Per distinct identifier of ``unmatched``: its rows (``n_events``), how
+    many register keys are one typing error away (``n_near``), and that key as
+    ``asset_id`` when it is the only one, for several are ambiguous."""
+    typed = unmatched.filter("resolved_id IS NOT NULL").groupBy("resolved_id").agg(F.count(F.lit(1)).alias("n_events"))
+    typed = materialize(typed)
+    near = one_edit_apart(typed.select("resolved_id"), bridge.select("asset_id")).groupBy("resolved_id").agg(
+        F.count(F.lit(1)).alias("n_near"), F.min("asset_id").alias("_nearest")
+    )
+    n_near = F.coalesce("n_near", F.lit(0)).cast("long")
+    return typed.join(near, "resolved_id", "left").select(
+        "resolved_id", "n_events", n_near.alias("n_near"), F.when(n_near == 1, F.col("_nearest")).alias("asset_id")
+    )
+
+
 def match_in_rounds(unmatched: DataFrame, rounds: Sequence[Round]) -> DataFrame:
     """Every row of ``unmatched`` (one per event) with ``asset_id``,
     ``link_method`` and ``distance_m`` of the first round that links it; all

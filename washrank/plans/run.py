@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from washrank.config import DEFAULT, TABLES, Settings
+from washrank.config import DEFAULT, REGISTER, Settings
 from washrank.plans import linking, quality
 from washrank.sources.sinks import write_table
 from washrank.sources.tables import check_inputs, known_tables, validate_inputs
@@ -25,28 +25,29 @@ log = logging.getLogger(__name__)
 def consolidate_to(spark: SparkSession, tables: Mapping[str, DataFrame], dest: str, settings: Settings = DEFAULT) -> dict[str, DataFrame]:
     """Validate, link and write ``{dest}/keyed/{table}`` (original columns
     plus cleaned identifiers and ``asset_id``) and the reports
-    ``{dest}/reports/{validation,id_formats,id_profile,match_rate,unmatched_sample}``.
+    ``{dest}/reports/{validation,id_formats,id_sources,id_profile,match_rate,unmatched_sample}``.
 
     Returns the keyed tables read back from the written output, so later
     steps start from files rather than from the whole lineage.
     """
     tables = known_tables(tables, settings.tables)
     check_inputs(tables, settings.tables)
-    write_table(validate_inputs(spark, tables), f"{dest}/reports/validation")
+    write_table(validate_inputs(spark, tables, settings.tables), f"{dest}/reports/validation")
     keyed = linking.consolidate(tables, settings.ids, settings.tables)
     written = {}
     for name, df in keyed.items():
         path = f"{dest}/keyed/{name}"
         write_table(df, path)
         written[name] = spark.read.parquet(path)
-    write_table(quality.id_format_report(written, settings.ids), f"{dest}/reports/id_formats")
-    write_table(quality.id_profile(written), f"{dest}/reports/id_profile")
-    rates = quality.match_rate(written)
+    write_table(quality.id_format_report(written, settings.tables), f"{dest}/reports/id_formats")
+    write_table(quality.dominant_id_source(written, settings.tables), f"{dest}/reports/id_sources")
+    write_table(quality.id_profile(written, settings.tables), f"{dest}/reports/id_profile")
+    rates = quality.match_rate(written, settings.tables)
     write_table(rates, f"{dest}/reports/match_rate")
     unmatched = [
         written[t.name].filter("asset_id IS NULL").selectExpr(f"'{t.name}' AS source_table", "resolved_id", "has_id")
-        for t in TABLES[1:]
-        if t.name in written
+        for t in settings.tables
+        if t.name in written and t.name != REGISTER
     ]
     if unmatched:
         stacked = unmatched[0]
@@ -54,7 +55,7 @@ def consolidate_to(spark: SparkSession, tables: Mapping[str, DataFrame], dest: s
             stacked = stacked.unionByName(u)
         write_table(quality.unmatched_sample(stacked), f"{dest}/reports/unmatched_sample")
     for row in spark.read.parquet(f"{dest}/reports/match_rate").collect():
-        if row["table_name"] != "poles" and row["unmatched_pct"] > 10.0:
+        if row["table_name"] != REGISTER and row["unmatched_pct"] > 10.0:
             log.warning("%s: %.1f%% of rows link to no pole; investigate the identifiers", row["table_name"], row["unmatched_pct"])
     return written
 
@@ -79,7 +80,7 @@ def run_wash_priority(
     from washrank.workspace import materialize
 
     keyed = consolidate_to(spark, tables, f"{dest}/consolidated", settings)
-    lk = signals.Linked(tables, linking.bridge_of(tables, settings.ids), settings, stored=keyed)
+    lk = signals.Linked(tables, materialize(linking.stored_bridge(keyed[REGISTER])), settings, stored=keyed)
     sig = signals.build_signals(lk)
     feats = materialize(features.build_features(lk.register(), sig.target, settings))
     coverage = features.label_coverage(feats, settings).first()
@@ -112,3 +113,10 @@ def run_wash_priority(
         "mae_mean double, mae_baseline double"
     )
     return spark.createDataFrame([row], schema)
+
+
+def summarize_tables(spark: SparkSession, dest: str) -> DataFrame:
+    """One row per table of a finished :func:`consolidate_to`, drawn from the
+    reports that it wrote."""
+    reports = [spark.read.parquet(f"{dest}/reports/{name}") for name in ("id_profile", "id_sources", "match_rate")]
+    return quality.table_summary(*reports)

@@ -117,11 +117,13 @@ def check_inputs(tables: Mapping[str, DataFrame], definitions: tuple[TableDef, .
             raise ValueError(f"table {t.name!r} has none of the identifier columns {t.id_columns}")
 
 
-def validate_inputs(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
+def validate_inputs(
+    spark: SparkSession, tables: Mapping[str, DataFrame | None], definitions: tuple[TableDef, ...] = TABLES
+) -> DataFrame:
     """One row per expected table: presence, row count, number of identifier
     columns and a status of ``ok``, ``missing`` or ``no_id_column``."""
     parts = []
-    for t in TABLES:
+    for t in definitions:
         df = tables.get(t.name)
         if df is None:
             parts.append(
