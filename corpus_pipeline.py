@@ -23,7 +23,9 @@ def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.  NULL and empty texts
+    get the labels' overall share as their score, so they stay where most
+    labelled documents are good."""
     return docs.filter(quality_score(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")) >= 0.3)
 
 

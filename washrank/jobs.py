@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from washrank.config import TABLES, Settings, TableDef
 from washrank.functions import identifiers as ids
 from washrank.functions import levels
-from washrank.plans import features, linking, model, operations, planning, quality, recovery, signals, snapshots
+from washrank.functions.temporal import ntz_literal
+from washrank.plans import cycles, features, history, identities, linking, model, operations, planning, quality, recovery, signals, snapshots
+from washrank.sources.sinks import write_table
 from washrank.sources.tables import read_inputs, read_table
 from washrank.sources.tables import validate_inputs as validate_inputs_report
 from washrank.workspace import fresh_dir, materialize
@@ -296,6 +298,31 @@ def backtest_priority(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.backtest_priority(_linked(spark, folder), BACKTEST_CUTOFFS)
 
 
+#: The first of each month of the year of the scoring date.
+MONTHLY_REFRESHES = tuple(dt.datetime(2025, month, 1) for month in range(1, 13))
+
+
+def priority_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated history of every pole's priority, refreshed each month from what
+    was logged by then."""
+    monthly = materialize(snapshots.priority_at(_linked(spark, folder), MONTHLY_REFRESHES).select("as_of", "asset_id", "target_priority"))
+    dest = fresh_dir(spark, "priority-history")
+    for refresh in MONTHLY_REFRESHES:
+        history.add_refresh(spark, dest, monthly.filter(F.col("as_of") == ntz_literal(refresh)), refresh)
+    return history.read_history(spark, dest)
+
+
+def wash_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pole's history cut at its washes: how fast it got dirty and how
+    often it failed each time."""
+    return cycles.wash_cycles(_linked(spark, folder))
+
+
+def fault_free_after_wash(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pole type, the share of washes still without a fault by day."""
+    return cycles.fault_free_after_wash(_linked(spark, folder, ("poles", "washes", "faults")))
+
+
 def fault_risk_all_poles(spark: SparkSession, folder: str) -> DataFrame:
     """Fault risk for every register key."""
     lk = _linked(spark, folder)
@@ -498,7 +525,6 @@ def upsert_keyed_washes(spark: SparkSession, folder: str) -> DataFrame:
     """Washes logged before 2022-07-01 written as a keyed table, then the
     later ones merged in by wash id."""
     from washrank.streaming.incremental import merge_keyed
-    from washrank.functions.temporal import ntz_literal
 
     t = _tables(spark, folder, ("poles", "washes"))
     keyed = linking.linked(t, "washes").select(*t["washes"].columns, "asset_id")
@@ -581,6 +607,20 @@ def match_near_spellings(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.near_spellings(_unmatched_reports(lk), lk.bridge)
 
 
+def unify_pole_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every identifier of any table with the group of identifiers that mean one
+    pole; also writes how many rows per log link before and after."""
+    lk = _linked(spark, folder)
+    tables = {**lk.tables, **_tables(spark, folder, ("repairs", "aliases"))}
+    columns = {name: ("code", "alt_code") for name in _ALL} | {"repairs": ("pole_ref", "old_ref"), "aliases": ("alias", "code")}
+    pairs = identities.identifier_pairs(tables, columns, lk.settings.ids)
+    dest = fresh_dir(spark, "identities")
+    write_table(identities.unify_identities(pairs, lk), f"{dest}/identifiers")
+    unified = spark.read.parquet(f"{dest}/identifiers")
+    write_table(identities.links_gained(lk, unified, _ALL), f"{dest}/report")
+    return unified
+
+
 def priority_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """High observed-priority poles grouped into one geographic cluster per
     active crew."""

@@ -373,11 +373,16 @@ CREW_MONTHLY_WASHES_SQL = (
 
 
 
+def _target_at(cut: str) -> str:
+    """The priority target as of ``cut``, from what was logged before it."""
+    known = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE logged_at < {cut})" for t in ("washes", "inspections", "faults"))
+    return f"(WITH {known} {PRIORITY_TARGET_SQL.replace(AS_OF, cut)})"
+
+
 def _backtest(year: int) -> str:
     """One cutoff of the backtest: the target from what was logged before it,
     held against what happened in the year after it and was logged since."""
     cut, end = (f"TIMESTAMP '{y}-01-01 00:00:00'" for y in (year, year + 1))
-    known = ", ".join(f"{t} AS (SELECT * FROM main.{t} WHERE logged_at < {cut})" for t in ("washes", "inspections", "faults"))
 
     def later(table: str, time: str, columns: str) -> str:
         inside = f"logged_at >= {cut} AND {time} >= {cut} AND {time} < {end}"
@@ -389,7 +394,7 @@ def _backtest(year: int) -> str:
         f"SELECT {cut} AS cutoff, target_priority, count(*) AS n_poles, count(critical) AS n_faulted, "
         "count(*) FILTER (critical) AS n_critical, count(critical) / count(*) AS fault_rate, "
         "CASE WHEN sum(n) > 0 THEN sum(dirt) / sum(n) END AS mean_dirt "
-        f"FROM (WITH {known} {PRIORITY_TARGET_SQL.replace(AS_OF, cut)}) t "
+        f"FROM {_target_at(cut)} t "
         f"LEFT JOIN {faults} f ON t.asset_id = f.asset_id LEFT JOIN {dirt} d ON t.asset_id = d.asset_id GROUP BY target_priority"
     )
 
@@ -432,6 +437,54 @@ MATCH_NEAR_SPELLINGS_SQL = (
     "FROM u LEFT JOIN n ON u.resolved_id = n.resolved_id"
 )
 
+_MONTHLY = " UNION ALL ".join(
+    f"SELECT {month} AS n, asset_id, target_priority FROM " + _target_at(f"TIMESTAMP '2025-{month:02}-01 00:00:00'") for month in range(1, 13)
+)
+
+PRIORITY_HISTORY_SQL = (
+    f"WITH m AS ({_MONTHLY}), r AS (SELECT *, n - row_number() OVER (PARTITION BY asset_id, target_priority ORDER BY n) AS run FROM m) "
+    "SELECT asset_id, make_timestamp(2025, min(n), 1, 0, 0, 0) AS valid_from, "
+    "CASE WHEN max(n) < 12 THEN make_timestamp(2025, max(n) + 1, 1, 0, 0, 0) END AS valid_to, target_priority, count(*) AS n_refreshes "
+    "FROM r GROUP BY asset_id, target_priority, run"
+)
+
+
+def _events(table: str, columns: str) -> str:
+    return f"(SELECT {columns} FROM {linked(table, True)} WHERE asset_id IS NOT NULL)"
+
+
+_WASH_TIMES = f"(SELECT DISTINCT asset_id, washed_at AS started_at FROM {linked('washes')} WHERE asset_id IS NOT NULL AND washed_at IS NOT NULL)"
+
+WASH_CYCLES_SQL = (
+    f"WITH w AS MATERIALIZED {_WASH_TIMES}, starts AS (SELECT *, 'lavado' AS start_source FROM w UNION ALL "
+    f"SELECT d.asset_id, installed_at, 'instalacion' FROM {_INSTALLS} d LEFT JOIN (SELECT asset_id, min(started_at) AS f FROM w GROUP BY asset_id) f "
+    "ON d.asset_id = f.asset_id WHERE installed_at IS NOT NULL AND (f IS NULL OR installed_at < f)), "
+    "s AS MATERIALIZED (SELECT *, lead(started_at) OVER (PARTITION BY asset_id ORDER BY started_at) AS ended_at FROM starts), "
+    f"i AS (SELECT s.asset_id, s.started_at, {_dirt('dirt_level')} AS score, {days('s.started_at', 'inspected_at')} AS age "
+    f"FROM {_events('inspections', 'asset_id, inspected_at, dirt_level')} e ASOF JOIN s ON e.asset_id = s.asset_id AND e.inspected_at >= s.started_at), "
+    "r AS (SELECT asset_id, started_at, count(*) AS n, min(CASE WHEN score >= 0.85 THEN age END) AS dirty, "
+    "CASE WHEN min(age) < max(age) THEN greatest(regr_slope(score, age), 0) END AS slope FROM i WHERE score IS NOT NULL GROUP BY ALL), "
+    f"f AS (SELECT s.asset_id, s.started_at, count(*) AS n FROM {_events('faults', 'asset_id, fault_at')} e "
+    "ASOF JOIN s ON e.asset_id = s.asset_id AND e.fault_at >= s.started_at GROUP BY ALL) "
+    "SELECT s.asset_id, s.started_at, start_source, ended_at, coalesce(r.n, 0) AS n_inspections, slope, dirty AS days_to_dirty, "
+    "coalesce(f.n, 0) AS n_faults FROM s LEFT JOIN r ON s.asset_id = r.asset_id AND s.started_at = r.started_at "
+    "LEFT JOIN f ON s.asset_id = f.asset_id AND s.started_at = f.started_at"
+)
+
+FAULT_FREE_AFTER_WASH_SQL = (
+    f"WITH w AS MATERIALIZED (SELECT *, lead(started_at, 1, {AS_OF}) OVER (PARTITION BY asset_id ORDER BY started_at) AS ended_at "
+    f"FROM {_WASH_TIMES} WHERE started_at < {AS_OF}), "
+    f"e AS MATERIALIZED (SELECT asset_id, fault_at FROM {linked('faults')} WHERE fault_at < {AS_OF}), "
+    "s AS (SELECT w.asset_id, w.started_at, any_value(ended_at) AS ended_at, min(fault_at) AS failed_at "
+    "FROM w LEFT JOIN e ON w.asset_id = e.asset_id AND fault_at >= started_at AND fault_at < ended_at GROUP BY ALL), "
+    f"k AS (SELECT resolved_id, min(asset_type) AS asset_type FROM {cleaned('poles')} GROUP BY ALL), "
+    f"l AS MATERIALIZED (SELECT asset_type, failed_at IS NOT NULL AS failed, {days('started_at', 'coalesce(failed_at, ended_at)')} AS days "
+    "FROM s LEFT JOIN k ON s.asset_id = k.resolved_id), "
+    "d AS (SELECT asset_type, days, count(*) AS n_faulted FROM l WHERE failed GROUP BY ALL), "
+    "r AS (SELECT d.*, (SELECT count(*) FROM l WHERE l.asset_type IS NOT DISTINCT FROM d.asset_type AND l.days >= d.days) AS n_at_risk FROM d) "
+    "SELECT asset_type, days, n_at_risk, n_faulted, product(1 - n_faulted / n_at_risk) OVER (PARTITION BY asset_type ORDER BY days) AS fault_free FROM r"
+)
+
 ORACLE_SQL: dict[str, str] = {
     "normalize_code": NORMALIZE_CODE_SQL,
     "repair_ocr_digits": REPAIR_OCR_DIGITS_SQL,
@@ -470,4 +523,7 @@ ORACLE_SQL: dict[str, str] = {
     "backtest_priority": BACKTEST_PRIORITY_SQL,
     "recover_unmatched_events": RECOVER_UNMATCHED_EVENTS_SQL,
     "match_near_spellings": MATCH_NEAR_SPELLINGS_SQL,
+    "priority_history": PRIORITY_HISTORY_SQL,
+    "wash_cycles": WASH_CYCLES_SQL,
+    "fault_free_after_wash": FAULT_FREE_AFTER_WASH_SQL,
 }
