@@ -44,8 +44,11 @@ class Neighbours:
         similar = self.project(counts) @ self.vectors.T
         votes = min(self.votes, len(self.labels))
         nearest = np.argpartition(-similar, votes - 1, axis=1)[:, :votes]
-        weight = np.maximum(np.take_along_axis(similar, nearest, axis=1), 1e-6) ** 8
-        return np.clip((weight * self.labels[nearest]).sum(axis=1) / weight.sum(axis=1), 0.0, 1.0)
+        weight = np.maximum(np.take_along_axis(similar, nearest, axis=1), 0) ** 8
+        total = weight.sum(axis=1)
+        # A text that is like no labelled one, an empty text for instance, gets the overall share.
+        share = np.where(total > 0, (weight * self.labels[nearest]).sum(axis=1) / np.where(total > 0, total, 1), self.labels.mean())
+        return np.clip(share, 0.0, 1.0)
 
 
 def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
@@ -89,8 +92,9 @@ def quality_score(
     each whole text, 0 to 1, higher when label 1 is likelier.
 
     ``labels`` gives ``doc_id`` and a 0/1 label; the model is fitted on at most
-    ``sample`` of its rows.  NULL texts count as empty; texts without any
-    character pair, and every text when no label is usable, get a score too.
+    ``sample`` of its rows.  NULL texts count as empty.  A text without any
+    character pair gets the share of label 1 in the sample, and every text 0.5
+    when no label is usable.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = labels.select("doc_id", F.col(label_col).cast("int").alias("label"))
