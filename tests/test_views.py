@@ -202,3 +202,27 @@ def test_priority_clusters_split_far_places(spark):
     assert got["A"] == got["B"] and got["C"] == got["D"] and got["A"] != got["C"]
     none = operations.priority_clusters(target.filter("target_priority < 5"), register, 2)
     assert none.count() == 0 and "cluster" in none.columns
+
+
+def test_register_rows_without_identifier_find_the_pole_beside_them(spark):
+    """A degree of latitude is about 111 km, so 0.0001 degrees are 11 m."""
+    rows = [
+        ("A", "A", True, -12.0, -77.0), ("B", "B", True, -12.01, -77.0), ("C", "C", True, -12.02, -77.0),
+        (None, "-", False, -77.0, -12.0001),  # typed in the wrong order
+        (None, "n/a", False, -12.005, -77.0), (None, None, False, None, None),
+    ]
+    register = spark.createDataFrame(rows, "resolved_id string, code string, has_id boolean, lat double, lon double").selectExpr(
+        "*", "NULL::string AS alt_code", "NULL::string AS district"
+    )
+    found = operations.register_rows_nearby(register).collect()
+    assert [(r["code"], r["lat"], r["asset_id"], round(r["distance_m"])) for r in found] == [("-", -12.0001, "A", 11)]
+
+
+def test_crews_are_known_under_every_spelling(spark):
+    register = spark.createDataFrame([("A12345", "Norte"), ("B12345", "Sur")], "resolved_id string, district string").selectExpr("*", "TRUE AS has_id")
+    crews = spark.createDataFrame([("G1", "Norte"), ("G11", "Sur")], "crew string, district string")
+    names = ["G1", " g1", "Grupo 1", "G-1", "G11", None]
+    events = spark.createDataFrame([(i, crew) for i, crew in enumerate(names)], "event_id long, crew string")
+    events = events.selectExpr("'washes' AS source_table", "event_id", "'X12345' AS resolved_id", "TRUE AS has_id", "crew")
+    got = {r["event_id"]: r["asset_id"] for r in operations.fragment_links(events, register, crews).collect()}
+    assert got == {0: "A12345", 1: "A12345", 2: "A12345", 3: "A12345", 4: "B12345", 5: None}

@@ -40,9 +40,10 @@ def fault_risk_cost(risk: DataFrame, cost_per_weight: float = 1000.0) -> DataFra
 
 def register_rows_nearby(register: DataFrame, max_m: float = 30.0) -> DataFrame:
     """Register rows without a usable identifier but with a position,
-    linked to the nearest identified pole within ``max_m`` metres."""
+    linked to the nearest identified pole within ``max_m`` metres.  Exchanged
+    latitudes and longitudes are put right first."""
     raw = [c for c in ("code", "alt_code", "district", "grid", "asset_type", "lat", "lon", "installed_at") if c in register.columns]
-    keyed = register.withColumn("_row", F.xxhash64(*[F.col(c) for c in raw]))
+    keyed = unswapped(register.withColumn("_row", F.xxhash64(*[F.col(c) for c in raw])))
     orphans = keyed.filter(~F.col("has_id")).select("_row", "code", "alt_code", "district", "lat", "lon")
     poles = keyed.filter(F.col("has_id")).select(F.col("resolved_id").alias("asset_id"), "lat", "lon")
     near = nearest_within(orphans, poles, max_m, point_id="_row", target_id="asset_id")
@@ -76,6 +77,12 @@ def _district_key(col: F.Column) -> F.Column:
     return F.lower(F.trim(col))
 
 
+def _crew_key(col: F.Column) -> F.Column:
+    """The number of a crew, however its name is spelled (``G3``, `` g3``,
+    ``Grupo 3``, ``G-3``); names without a number as they are."""
+    return F.coalesce(F.nullif(F.regexp_extract(col, r"(\d+)\s*$", 1), F.lit("")), col)
+
+
 def fragment_links(unmatched: DataFrame, register: DataFrame, crews: DataFrame | None) -> DataFrame:
     """Unmatched event identifiers linked to register poles sharing their
     digit fragment, within the home district of the wash crew when known.
@@ -95,8 +102,8 @@ def fragment_links(unmatched: DataFrame, register: DataFrame, crews: DataFrame |
     by_fragment = poles.groupBy("fragment").agg(F.count_distinct("asset_id").alias("_n_f"), F.min("asset_id").alias("_pole_f"))
     rows = unmatched.filter(F.col("has_id")).withColumn("fragment", code_fragment("resolved_id")).filter(F.col("fragment").isNotNull())
     if crews is not None and "crew" in rows.columns:
-        home = crews.select(F.col("crew"), _district_key(F.col("district")).alias("_district"))
-        rows = rows.join(home, on="crew", how="left")
+        home = crews.select(_crew_key(F.col("crew")).alias("_crew"), _district_key(F.col("district")).alias("_district"))
+        rows = rows.withColumn("_crew", _crew_key(F.col("crew"))).join(home, on="_crew", how="left")
     else:
         rows = rows.withColumn("_district", F.lit(None).cast("string"))
     joined = rows.join(by_district, on=["_district", "fragment"], how="left").join(by_fragment, on="fragment", how="left")
