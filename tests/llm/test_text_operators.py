@@ -64,8 +64,11 @@ def test_exact_groups(docs, texts, empty):
     assert duplicate_groups(empty).count() == 0
 
 
-@pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])
-def test_near_duplicates_equal_brute_force(docs, texts, words, percent):
+@pytest.mark.parametrize("words, percent, block", [(3, 90, 256), (5, 80, 2)])
+def test_near_duplicates_equal_brute_force(docs, texts, words, percent, block, monkeypatch):
+    """Also with blocks so small that every group is first taken apart by sketches."""
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    monkeypatch.setattr(jaccard, "SKETCH_BLOCK", 4 * block)
     sets, links = [], defaultdict(set)
     for t in texts:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -105,6 +108,23 @@ def test_linked_sets_share_a_signature_that_passes(percent):
         assert (np.bitwise_count((x[i] ^ y[j]) & ((1 << BITS) - 1)) <= x[i] >> BITS).any()
 
 
+@pytest.mark.parametrize("percent", [60, 80, 90])
+def test_sketches_keep_linked_sets_and_tell_others_apart(percent):
+    rng = np.random.default_rng(percent)
+    sets = []
+    for size in [1, 2, 5, 31, 32, 33, 60, 130, 500, 1020, 1030, 20_000]:
+        base = np.unique(rng.integers(0, 2**64, size, dtype=np.uint64))
+        for cut in (0, size * (100 - percent) // 200, size * (100 - percent) // 100):
+            sets.append(base[cut:])
+    sizes = np.array([len(s) for s in sets])
+    near = jaccard.may_link(sizes, [jaccard.sketch(s) for s in sets], len(sets), percent)
+    common = np.array([[len(np.intersect1d(a, b)) for b in sets] for a in sets])
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    assert near[linked].all()
+    large = np.minimum(sizes[:, None], sizes) > 100
+    assert not near[large & (common == 0)].any()
+
+
 @pytest.mark.parametrize("rows", [4, 100])
 def test_crowded_signatures_tie_all_their_nodes(rows, monkeypatch):
     """Whatever the batches, a crowded signature is one group, others go by their checks."""

@@ -13,9 +13,13 @@ lemma).  So each signature carries the parity bits of its part and the next
 ones: sets that share a signature and yet differ in more bits than that share
 cannot be linked through it.  What remains are ties between nearly linked sets.
 
-Equal sets are one node from the start.  Nodes that are tied form groups, whose
-sets are compared exactly, in blocks, so that no task holds more than two
-blocks.  Links travel as one tie per node and block, never as pairs.
+Equal sets are one node from the start.  Nodes that are tied form groups.  Chance
+ties can chain many unrelated nodes into one large group, so groups of more than
+a block are first taken apart by sketches: the parity bits of whole sets, a small
+part of their size, which differ no more than the sets themselves.  The sets of
+what stays together are compared exactly.  Both steps work in blocks, so that no
+task holds more than two, and links travel as one tie per node and block, never
+as pairs.
 """
 
 from __future__ import annotations
@@ -34,11 +38,14 @@ from washrank.operators.numbering import number_rows
 from washrank.workspace import materialize
 
 #: Parts whose parity bits a signature carries, and how many bits they have.
-RING, BITS = 7, 56
+RING, BITS = 4, 56
 #: A signature that more distinct sets share ties all of them without a look at
 #: their parity bits: the groups only grow, and no link is lost.
 CROWD = 2048
-BLOCK = 256
+#: Nodes in a block whose sets are compared, and in one whose sketches are.
+BLOCK, SKETCH_BLOCK = 256, 1024
+#: Bits of the longest sketch.  Sets too large for it are told apart less well.
+WIDEST = 1 << 15
 _SPREAD = 0x9E3779B97F4A7C15
 
 
@@ -98,16 +105,24 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
     return np.concatenate(signs), np.concatenate(checks)
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """Parity bits of a set, at least two a shingle up to the widest sketch."""
+    bits = min(WIDEST, max(64, 1 << (2 * len(shingles) - 1).bit_length()))
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
 def _profiles(texts: DataFrame, words: int) -> DataFrame:
-    """Per document its set size and ``node``, a hash of the whole set."""
+    """Per document its set size, ``node``, a hash of the whole set, and its sketch."""
 
     def profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, words) for text in batch["text"]]
             nodes = pd.array([set_key(s) if len(s) else None for s in sets], dtype="Int64")
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "node": nodes})
+            sketches = [sketch(s) if len(s) else None for s in sets]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "node": nodes, "sketch": sketches})
 
-    return texts.mapInPandas(profile, "doc_id long, n_shingles long, node long")
+    return texts.mapInPandas(profile, "doc_id long, n_shingles long, node long, sketch binary")
 
 
 def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -215,6 +230,25 @@ def _compare(sets: list[np.ndarray], rows: int, percent: int) -> np.ndarray:
     return 100 * common >= percent * union
 
 
+def _reached(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """The smallest node that each node reaches over the first rows of a
+    symmetric matrix of links."""
+    count, rows = len(nodes), len(linked)
+    order = np.argsort(nodes)
+    root = np.empty(count, dtype=np.int64)
+    root[order] = np.arange(count)
+    while True:
+        lower = root.copy()
+        for i in np.flatnonzero(linked.any(axis=1)):
+            around = np.flatnonzero(linked[i])
+            least = min(lower[i], lower[around].min())
+            lower[i] = least
+            lower[around] = np.minimum(lower[around], least)
+        if (lower == root).all():
+            return nodes[order][root]
+        root = lower
+
+
 def _ties(percent: int):
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         """Ties of one pair of blocks: each linked node to the smallest node it
@@ -225,29 +259,88 @@ def _ties(percent: int):
         block, nodes, copies = group["block"].to_numpy(), group["node"].to_numpy(), group["copies"].to_numpy()
         rows = int((block == one).sum())
         linked = _compare(sets, rows, percent)
-        count = len(sets)
-        square = np.zeros((count, count), dtype=bool)
-        square[:rows] = linked
-        if one != two:
-            square[:rows, :rows] = False
-        square |= square.T
-        np.fill_diagonal(square, False)
-        links = square @ copies
-        np.fill_diagonal(square, True)
-        root = np.arange(count)
-        by_node = np.argsort(nodes)
-        root[by_node] = np.arange(count)
-        while True:
-            lower = np.where(square, root[None, :], count).min(axis=1)
-            if (lower == root).all():
-                break
-            root = lower
+        if one == two:
+            np.fill_diagonal(linked, False)
+            links = linked @ copies
+        else:
+            linked[:, :rows] = False
+            links = np.concatenate([linked @ copies, copies[:rows] @ linked[:, rows:]])
         found = links > 0
-        return pd.DataFrame({"node": nodes[found], "root": nodes[by_node][root[found]], "links": links[found]})
+        return pd.DataFrame({"node": nodes[found], "root": _reached(linked, nodes)[found], "links": links[found]})
 
     return compare
 
 
+def may_link(sizes: np.ndarray, sketches: list[bytes], rows: int, percent: int) -> np.ndarray:
+    """Which pairs may link by their sizes and sketches: a matrix of ``rows``
+    first sets by all sets.  Of two sketches the longer one is folded."""
+    near = np.zeros((rows, len(sizes)), dtype=bool)
+    width = np.array([len(s) // 8 for s in sketches])
+    for words in np.unique(width):
+        wide = np.flatnonzero(width >= words)
+        folded = np.stack([np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, words)) for i in wide])
+        for place, i in enumerate(wide):
+            # Pairs of two longer sketches have their turn at their own width.
+            others = np.flatnonzero((width[wide] == words) | (width[i] == words))
+            if i >= rows or not len(others):
+                continue
+            j = wide[others]
+            fits = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i], sizes[j])
+            others, j = others[fits], j[fits]
+            apart = np.bitwise_count(folded[place] ^ folded[others]).sum(axis=1, dtype=np.int64)
+            near[i, j] = apart * (100 + percent) <= (sizes[i] + sizes[j]) * (100 - percent)
+    return near
+
+
+def _near_ties(percent: int):
+    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        """Each node of a pair of blocks that may link here, tied to the smallest
+        node it reaches."""
+        group = group.sort_values(["block", "node"])
+        nodes, rows = group["node"].to_numpy(), int((group["block"] == key[1]).sum())
+        near = may_link(group["n_shingles"].to_numpy(), list(group["sketch"]), rows, percent)
+        if key[1] != key[2]:
+            near[:, :rows] = False
+        root = _reached(near, nodes)
+        return pd.DataFrame({"a": nodes, "b": root})[root != nodes]
+
+    return compare
+
+
+def _in_blocks(members: DataFrame, size: int) -> DataFrame:
+    """``members`` with the ``block`` of their group they are in, in order of
+    their numbers, and its ``last`` block."""
+    placed = number_rows(members, [F.col("component"), F.col("node")], "place")
+    begins = placed.groupBy("component").agg(F.min("place").alias("begin"), F.count(F.lit(1)).alias("members"))
+    return (
+        placed.join(begins, "component")
+        .withColumn("block", F.floor((F.col("place") - F.col("begin")) / size).cast("int"))
+        .withColumn("last", F.floor((F.col("members") - 1) / size).cast("int"))
+        .drop("place", "begin", "members")
+    )
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Every member once for each block of its group: blocks ``one`` and ``two``."""
+    return (
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last"))))
+        .withColumn("one", F.least("block", "other"))
+        .withColumn("two", F.greatest("block", "other"))
+        .drop("other", "last")
+    )
+
+
+def _taken_apart(groups: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """``groups`` with those of more than a block split by sketches."""
+    sizes = groups.groupBy("component").agg((F.count(F.lit(1)) > BLOCK).alias("large"))
+    sized = materialize(groups.join(sizes, "component"))
+    large = sized.filter("large").select("component", "node")
+    sketches = profiles.filter("node IS NOT NULL").select("node", "n_shingles", "sketch").dropDuplicates(["node"]).join(large, "node")
+    pairs = _block_pairs(_in_blocks(materialize(sketches), SKETCH_BLOCK))
+    ties = pairs.groupBy("component", "one", "two").applyInPandas(_near_ties(percent), "a long, b long")
+    return sized.filter("NOT large").select("node", "component").unionByName(connected_components(ties))
+
+
 def near_duplicates(
     docs: DataFrame,
     words: int = 5,
@@ -273,17 +366,8 @@ def near_duplicates(
     # Candidate groups: nodes that are tied, directly or in a chain.
     signed = _signed(texts, words, percent).repartition("signature").sortWithinPartitions("signature")
     ties = signed.mapInPandas(_tie, "a long, b long")
-    groups = connected_components(ties)
-
-    # Each group is cut into blocks of nodes in order of their numbers.
-    members = number_rows(groups.join(nodes, "node"), [F.col("component"), F.col("node")], "place")
-    begins = members.groupBy("component").agg(F.min("place").alias("begin"), F.count(F.lit(1)).alias("members"))
-    members = (
-        members.join(begins, "component")
-        .withColumn("block", F.floor((F.col("place") - F.col("begin")) / BLOCK).cast("int"))
-        .withColumn("last", F.floor((F.col("members") - 1) / BLOCK).cast("int"))
-        .select("component", "node", "first_id", "copies", "block", "last")
-    )
+    groups = _taken_apart(connected_components(ties), profiles, percent)
+    members = _in_blocks(groups.join(nodes, "node"), BLOCK)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -297,14 +381,7 @@ def near_duplicates(
     source = texts.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("first_id")))
     source = source.select("component", "node", "copies", "block", "last", "text")
     sets = source.mapInPandas(read, schema)
-    other = F.explode(F.sequence(F.lit(0), F.col("last")))
-    pairs = (
-        sets.withColumn("other", other)
-        .withColumn("one", F.least("block", "other"))
-        .withColumn("two", F.greatest("block", "other"))
-        .select("component", "one", "two", "block", "node", "copies", "shingles")
-    )
-    ties = materialize(pairs.groupBy("component", "one", "two").applyInPandas(_ties(percent), "node long, root long, links long"))
+    ties = materialize(_block_pairs(sets).groupBy("component", "one", "two").applyInPandas(_ties(percent), "node long, root long, links long"))
 
     linked = connected_components(ties.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = linked.join(nodes, "node")
