@@ -34,21 +34,26 @@ WORD = re.compile(f"{BLANK}+[^{BLANK}\n]*|[^{BLANK}\n]+|\n")
 Matrix = dict[tuple[int, int], set[tuple[int, int]]]
 
 
+@lru_cache(maxsize=2)
+def plain_model(path: str):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 class Vocabulary(dict):
     """A merge-based SentencePiece model with cached words: word -> ids.  Text
     is taken in its written form: a blank before it, blanks as U+2581."""
 
-    def __init__(self, path: str, limit: int = 400_000):
-        from sentencepiece import SentencePieceProcessor
-
+    def __init__(self, path: str, limit: int = 60_000):
         super().__init__()
-        self.model, self.limit = SentencePieceProcessor(model_file=path), limit
+        self.model, self.limit = plain_model(path), limit
         model = self.model
         special = [model.is_control, model.is_unknown, model.is_byte]
         usable = [i for i in range(model.get_piece_size()) if not any(f(i) for f in special)]
         self.scores = {model.id_to_piece(i): model.get_score(i) for i in usable}
         self.longest = max(map(len, self.scores))
-        self.stable = lru_cache(maxsize=200_000)(self._stable)
+        self.stable = lru_cache(maxsize=20_000)(self._stable)
         self.joined = {piece[i : i + 2] for piece in self.scores for i in range(len(piece) - 1)}
         if any(a + BLANK in self.joined for a in map(chr, range(33, 127))) or any("\n" in x for x in self.scores):
             raise ValueError("this vocabulary has pieces that span words or lines")
@@ -242,7 +247,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str = "piece_bpe_32k.model"
     """``encoded`` with ``decoded``: the text its ``ids`` spell."""
 
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = load(vocabulary_path(vocabulary)).model
+        model = plain_model(vocabulary_path(vocabulary))
         for ids in columns:
             yield pd.Series([model.decode(array("I", x).tolist()) if x else "" for x in ids], dtype=object)
 
