@@ -45,7 +45,7 @@ class Vocabulary(dict):
     """A merge-based SentencePiece model with cached words: word -> ids.  Text
     is taken in its written form: a blank before it, blanks as U+2581."""
 
-    def __init__(self, path: str, limit: int = 60_000):
+    def __init__(self, path: str, limit: int = 200_000):
         super().__init__()
         self.model, self.limit = plain_model(path), limit
         model = self.model
