@@ -1,5 +1,8 @@
+import re
+
 from pyspark.sql import functions as F
 
+from washrank.functions import identifiers
 from washrank.functions.identifiers import as_text
 from washrank.plans import linking
 
@@ -81,3 +84,17 @@ def test_bridge_and_attach(spark):
     linked = linking.attach_asset_id(linking.resolve_ids(events, ("code",)), bridge)
     got = sorted((r["wash_id"], r["asset_id"]) for r in linked.collect())
     assert got == [(1, "12345A"), (2, None), (3, None), (3, None)]
+
+
+def test_cleaning_makes_methods_small_enough_to_be_compiled(spark, capsys):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    washes = spark.range(3).selectExpr("id AS wash_id", "string(id) AS code", "string(id) AS alt_code")
+    linking.resolve_table(washes, "washes").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
+
+
+def test_plain_identifiers_are_cleaned_like_others(spark):
+    rows = [("ab12", "AB12"), ("NaN", None), ("none", None), ("0", "0"), ("1.0", "1"), ("ab\n", "AB"), ("é1", "É1"), ("", None), (None, None)]
+    df = spark.createDataFrame(rows, "raw string, want string")
+    assert df.filter(~identifiers.normalize_id(F.col("raw")).eqNullSafe(F.col("want"))).count() == 0
