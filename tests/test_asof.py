@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from washrank.operators.asof import asof_latest
+from washrank.operators.asof import asof_latest, asof_latest_known
 
 
 def brute(left, right):
@@ -42,3 +42,17 @@ def test_equal_times_count_and_rows_are_kept(spark):
     R = spark.createDataFrame([("a", t), ("a", t), ("a", t + dt.timedelta(seconds=1))], "k string, w timestamp_ntz")
     got = sorted((r["id"], r["m"]) for r in asof_latest(L, R, "k", "t", "w", "m").collect())
     assert got == [(1, t), (2, t), (3, None)]
+
+
+def test_each_state_sees_only_what_it_knew(spark):
+    random.seed(8)
+    day = dt.datetime(2024, 1, 1)
+    left = [(i, random.choice(["A", "B", None]), day + dt.timedelta(hours=random.randrange(120))) for i in range(60)]
+    right = [(random.choice(["A", "B"]), day + dt.timedelta(hours=random.randrange(120)), random.randrange(3)) for _ in range(25)]
+    L = spark.createDataFrame(left, "id int, k string, t timestamp_ntz")
+    R = spark.createDataFrame(right, "k string, w timestamp_ntz, since int")
+    got = {r["id"]: r["m"] for r in asof_latest_known(L, R, "k", "t", "w", "since", 3, "m").collect()}
+    assert got == {
+        i: [max((w for key, w, since in right if key == k and w <= t and since <= state), default=None) for state in range(3)]
+        for i, k, t in left if k
+    }
