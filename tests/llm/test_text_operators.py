@@ -14,7 +14,7 @@ from washrank.llm import jaccard
 from washrank.llm.exact_dedup import duplicate_groups
 from washrank.llm.jaccard import BITS, near_duplicates, signatures
 from washrank.llm.packing import pack_documents, plan_sequences
-from washrank.llm.pieces import decode_documents, encode_documents
+from washrank.llm.pieces import Vocabulary, decode_documents, encode_documents
 from washrank.llm.quality import score_quality
 from washrank.llm.sharding import assign_shards, permute
 from washrank.llm.token_counts import count_tokens
@@ -217,3 +217,10 @@ def test_quality_on_held_out_documents(spark, sf01, docs):
     assert right.first()[0] > 0.97
     without = score_quality(docs, table("labels").limit(0)).collect()
     assert {r.score for r in without} == {0.5}
+
+
+def test_encoder_remembers_a_limited_number_of_words():
+    words = Vocabulary(vocabulary("piece_bpe_32k.model"))
+    for number in range(100_000):
+        words.encode(f"▁{number}")
+    assert len(words) <= 60_000

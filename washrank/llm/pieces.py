@@ -22,6 +22,7 @@ from itertools import accumulate
 from typing import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ class Vocabulary(dict):
     """A merge-based SentencePiece model with cached words: word -> ids.  Text
     is taken in its written form: a blank before it, blanks as U+2581."""
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 60_000):
         super().__init__()
         self.model, self.limit = plain_model(path), limit
         model = self.model
@@ -231,13 +232,13 @@ def encode_documents(
     repeated rows are encoded like any other; an empty table stays empty.
     """
 
-    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocab = load(vocabulary_path(vocabulary))
-        for texts in columns:
-            yield pd.Series([vocab.encode(BLANK + t.replace(" ", BLANK)) if t else b"" for t in texts], dtype=object)
+        for texts in columns:  # one text at a time becomes a Python string
+            yield pa.array([vocab.encode(BLANK + t.as_py().replace(" ", BLANK)) if t.as_py() else b"" for t in texts], pa.binary())
 
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    usual = texts.filter(F.char_length("text") <= giant).withColumn("ids", F.pandas_udf(encode, "binary")("text"))
+    usual = texts.filter(F.char_length("text") <= giant).withColumn("ids", F.arrow_udf(encode, "binary")("text"))
     giants = materialize(texts.filter(F.char_length("text") > giant).withColumn("row", F.monotonically_increasing_id()))
     found = _giant_ids(giants.select("row", "text"), vocabulary, chunk)
     return usual.unionByName(giants.join(found, "row").select("doc_id", "text", "ids"))
@@ -246,9 +247,9 @@ def encode_documents(
 def decode_documents(encoded: DataFrame, vocabulary: str = "piece_bpe_32k.model") -> DataFrame:
     """``encoded`` with ``decoded``: the text its ``ids`` spell."""
 
-    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = plain_model(vocabulary_path(vocabulary))
         for ids in columns:
-            yield pd.Series([model.decode(array("I", x).tolist()) if x else "" for x in ids], dtype=object)
+            yield pa.array([model.decode(array("I", x.as_py()).tolist()) if x.as_py() else "" for x in ids], pa.string())
 
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
+    return encoded.withColumn("decoded", F.arrow_udf(decode, "string")("ids"))
