@@ -57,14 +57,19 @@ def _weighted(counts: np.ndarray, rarity: np.ndarray) -> np.ndarray:
 
 
 def fit_neighbours(counts: np.ndarray, labels: np.ndarray, dimensions: int = 48, votes: int = 15) -> Neighbours:
-    """Weight, decompose and keep the labelled sample."""
+    """Weight, decompose and keep the labelled sample.
+
+    Few of all pairs occur in it; only these are decomposed, and the others have
+    no part in any axis."""
     known = (counts > 0).sum(axis=0)
     rarity = np.log((1 + len(counts)) / (1 + known)).astype(np.float32) + 1
-    rows = _weighted(counts, rarity)
+    seen = np.flatnonzero(known)
+    rows = _weighted(counts[:, seen], rarity[seen])
     _, vectors = np.linalg.eigh((rows.T @ rows).astype(np.float64))
-    axes = vectors[:, ::-1][:, :dimensions].astype(np.float32)
-    model = Neighbours(rarity, axes, np.zeros((0, dimensions), np.float32), labels, votes)
-    return Neighbours(rarity, axes, model.project(counts), labels.astype(np.float32), votes)
+    axes = np.zeros((counts.shape[1], min(dimensions, len(seen))), np.float32)
+    axes[seen] = vectors[:, ::-1][:, :dimensions]
+    part = Neighbours(rarity[seen], axes[seen], np.zeros((0, axes.shape[1]), np.float32), labels, votes)
+    return Neighbours(rarity, axes, part.project(counts[:, seen]), labels.astype(np.float32), votes)
 
 
 def labelled_counts(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[np.ndarray, np.ndarray]:
