@@ -127,7 +127,7 @@ def test_sketches_keep_linked_sets_and_tell_others_apart(percent):
 
 @pytest.mark.parametrize("rows", [4, 100])
 def test_crowded_signatures_tie_all_their_nodes(rows, monkeypatch):
-    """Whatever the batches, a crowded signature is one group, others go by their checks."""
+    """Whatever the batches, all signatures go by their checks, crowded ones too."""
     monkeypatch.setattr(jaccard, "CROWD", 10)
     far = (1 << BITS) - 1
     table = pd.DataFrame({"signature": [1] * 3 + [2] * 30 + [3] * 2, "check": [0, 0, far] + [0, far] * 15 + [0, far]})
@@ -137,7 +137,29 @@ def test_crowded_signatures_tie_all_their_nodes(rows, monkeypatch):
     for a, b in ties[["a", "b"]].itertuples(index=False):
         joined = groups[a] | groups[b]
         groups.update(dict.fromkeys(joined, joined))
-    assert {frozenset(g) for g in groups.values()} == {frozenset(g) for g in ([0, 1], [2], range(3, 33), [33], [34])}
+    assert {frozenset(g) for g in groups.values()} == {frozenset(g) for g in ([0, 1], [2], range(3, 33, 2), range(4, 33, 2), [33], [34])}
+
+
+@pytest.mark.parametrize("many", [5, 1000])
+def test_signatures_of_many_rows_tie_only_near_ones(many, monkeypatch):
+    """Chains of up to seven differing bits are found, also piece by piece."""
+    monkeypatch.setattr(jaccard, "MANY", many)
+    rng = np.random.default_rng(many)
+    low, check = rng.integers(0, 1 << jaccard.LOW, 400), rng.integers(0, 1 << BITS, 400)
+    for i in range(100, 400):
+        # Each is some bits away from one before.
+        low[i], check[i] = low[i - 100], check[i - 100]
+        for bit in rng.permutation(BITS + jaccard.LOW)[: rng.integers(0, 10)]:
+            if bit < BITS:
+                check[i] ^= 1 << bit
+            else:
+                low[i] ^= 1 << (bit - BITS)
+    table = pd.DataFrame({"signature": (5 << jaccard.LOW) + low, "check": check + (7 << BITS), "node": range(400)})
+    apart = np.bitwise_count(low[:, None] ^ low) + np.bitwise_count(check[:, None] ^ check)
+    want = jaccard._roots(400, *np.nonzero(apart <= 7))
+    ties = pd.concat(jaccard._tie(iter([table.sort_values(["signature", "check"])])))
+    found = jaccard._roots(400, ties["a"].to_numpy(), ties["b"].to_numpy())
+    assert found.tolist() == want.tolist() and 100 < len(set(want)) < 400
 
 
 def test_near_duplicates_of_nothing(empty):

@@ -37,11 +37,17 @@ from washrank.operators.components import connected_components
 from washrank.operators.numbering import number_rows
 from washrank.workspace import materialize
 
-#: Parts whose parity bits a signature carries, and how many bits they have.
-RING, BITS = 4, 56
-#: A signature that more distinct sets share ties all of them without a look at
-#: their parity bits: the groups only grow, and no link is lost.
-CROWD = 2048
+#: Parts whose parity bits a signature carries, how many bits its check has room
+#: for, and how many more take the place of the signature's own lowest bits.
+RING, BITS, LOW = 4, 60, 28
+_LOW_BITS, _CHECK_BITS = (1 << LOW) - 1, (1 << BITS) - 1
+#: More rows of one signature than this are compared piece by piece of their parity
+#: bits.  At most seven bits differ between linked sets, so one of eight is equal.
+MANY, PIECES = 256, 8
+#: Sets that agree in a signature and a piece, too, are all tied if there are more:
+#: the groups only grow, and no link is lost.  So are those of a signature that has
+#: more rows than a task should hold.
+CROWD, HELD = 2048, 1 << 20
 #: Nodes in a block whose sets are compared, and in one whose sketches are.
 BLOCK, SKETCH_BLOCK = 256, 1024
 #: Bits of the longest sketch.  Sets too large for it are told apart less well.
@@ -66,11 +72,17 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int], ...]:
 
 def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """PartEnum signatures of a sorted set of hashes, and for each the parity
-    bits around it, below the number of bits that may differ.
+    bits around it, below the number of bits that may differ."""
+    signs, checks, _ = checked_signatures(shingles, percent)
+    return signs, checks
+
+
+def checked_signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with the parity bits that have no room in the check.
 
     Unrelated sets agree on halves that are empty in both.  There the next part
     is looked at too: it differs at most twice, so one of its thirds is equal."""
-    signs, checks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    signs, checks = [np.zeros(0, np.uint64)], [np.zeros((2, 0), np.int64)]
     low, high = shingles & np.uint64(0xFFFFFFFF), shingles >> np.uint64(32)
     for band, allowed in bands_of(len(shingles), percent):
         if not allowed:
@@ -83,26 +95,27 @@ def signatures(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarr
         halves = mix(sums.reshape(-1, 3).sum(axis=1)) + np.arange(2 * parts, dtype=np.uint64)
         halves = mix(halves + np.uint64(band << 32))
 
-        odd = np.bincount(sixth // 6 * BITS + (high % np.uint64(BITS)).astype(np.int64), minlength=parts * BITS) & 1
-        bits = odd.reshape(parts, BITS) @ (1 << np.arange(BITS))
+        bit = sixth // 6 * (BITS + LOW) + (high % np.uint64(BITS + LOW)).astype(np.int64)
+        odd = (np.bincount(bit, minlength=parts * (BITS + LOW)) & 1).reshape(parts, -1)
+        bits = np.stack([odd[:, :BITS] @ (1 << np.arange(BITS)), odd[:, BITS:] @ (1 << np.arange(LOW))])
         reach = min(RING, parts)
-        around = np.bitwise_xor.reduce([np.roll(bits, -i) for i in range(reach)])
-        around |= (reach * allowed // parts) << BITS
+        around = np.bitwise_xor.reduce([np.roll(bits, -i, axis=1) for i in range(reach)])
+        around[0] |= (reach * allowed // parts) << BITS
 
         empty = held.reshape(-1, 3).sum(axis=1) == 0
         if parts == 1:
             empty[:] = False
         full = np.flatnonzero(~empty)
         signs.append(halves[full])
-        checks.append(around[full // 2])
+        checks.append(around[:, full // 2])
         bare = np.flatnonzero(empty)
         thirds = np.roll(sums.reshape(parts, 3, 2).sum(axis=2), -1, axis=0)[bare // 2]
         signs.append(mix(mix(thirds + np.arange(1, 4, dtype=np.uint64)) + halves[bare, None]).ravel())
-        checks.append(np.repeat(around[bare // 2], 3))
+        checks.append(np.repeat(around[:, bare // 2], 3, axis=1))
         void = np.flatnonzero(empty.reshape(-1, 2).all(axis=1))
         signs.append(halves[2 * void])
-        checks.append(around[void])
-    return np.concatenate(signs), np.concatenate(checks)
+        checks.append(around[:, void])
+    return np.concatenate(signs), *np.concatenate(checks, axis=1)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -138,8 +151,8 @@ def _signed(texts: DataFrame, words: int, percent: int) -> DataFrame:
                 node = set_key(shingles) if len(shingles) else None
                 if node is not None and node not in seen:
                     seen.add(node)
-                    found, check = signatures(shingles, percent)
-                    signs.append(found.astype(np.int64))
+                    found, check, more = checked_signatures(shingles, percent)
+                    signs.append(found.astype(np.int64) & ~_LOW_BITS | more)
                     checks.append(check)
                     nodes.append(np.full(len(found), node))
                     size += len(found)
@@ -164,34 +177,66 @@ def _roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def _tie_rows(sign: np.ndarray, check: np.ndarray, node: np.ndarray) -> pd.DataFrame:
-    """Ties among rows sorted by signature, of which none goes on elsewhere."""
-    count = len(sign)
-    fresh = np.ones(count, dtype=bool)
-    fresh[1:] = sign[1:] != sign[:-1]
-    start = np.flatnonzero(fresh)
-    run = np.cumsum(fresh) - 1
-    crowded = np.diff(np.append(start, count))[run] > CROWD
-    left, right = [start[run[crowded]]], [np.flatnonzero(crowded)]
-    at, step = np.flatnonzero(~crowded), 1
+def _near(sign: np.ndarray, check: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of rows differ in no more parity bits than linked sets may."""
+    apart = np.bitwise_count((sign[left] ^ sign[right]) & _LOW_BITS) + np.bitwise_count((check[left] ^ check[right]) & _CHECK_BITS)
+    return apart <= check[left] >> BITS
+
+
+def _near_pairs(sign: np.ndarray, check: np.ndarray, rows: np.ndarray, run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of near ``rows`` within each run; those of a run stand together."""
+    at, step = np.arange(len(rows)), 1
     while len(at):
-        at = at[at + step < count]
+        at = at[at + step < len(rows)]
         at = at[run[at + step] == run[at]]
-        near = at[np.bitwise_count((check[at] ^ check[at + step]) & ((1 << BITS) - 1)) <= check[at] >> BITS]
-        left.append(near)
-        right.append(near + step)
+        left, right = rows[at], rows[at + step]
+        near = _near(sign, check, left, right)
+        yield left[near], right[near]
         step += 1
-    root = _roots(count, np.concatenate(left), np.concatenate(right))
+
+
+def _lengths(run: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row where its run starts and how long that is."""
+    start = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]])) if len(run) else np.zeros(0, np.intp)
+    length = np.diff(np.append(start, len(run)))
+    return np.repeat(start, length), np.repeat(length, length)
+
+
+def _tie_rows(sign: np.ndarray, check: np.ndarray, node: np.ndarray) -> pd.DataFrame:
+    """Ties among rows sorted by signature and check, of which no signature goes
+    on elsewhere."""
+    count = len(sign)
+    fresh = np.ones(count, dtype=bool)
+    fresh[1:] = (sign[1:] != sign[:-1]) | (check[1:] != check[:-1])
+    rows = np.flatnonzero(fresh)
+    # Rows with equal bits are tied to the first of them, which stands for all.
+    pairs = [(rows[np.cumsum(fresh) - 1], np.arange(count))]
+    run = sign[rows] >> LOW
+    many = _lengths(run)[1] > MANY
+    pairs += _near_pairs(sign, check, rows[~many], run[~many])
+    rows, run = rows[many], run[many]
+    for piece in range(PIECES if len(rows) else 0):
+        # Every eighth parity bit belongs to the piece.
+        low, high = (sum(1 << b for b in range(piece, n, PIECES)) for n in (LOW, BITS))
+        part = mix((sign[rows] & low).astype(np.uint64) + mix((check[rows] & high).astype(np.uint64)))
+        order = np.lexsort((part, run))
+        both = mix(part[order] + mix(run[order].astype(np.uint64)))
+        start, length = _lengths(both)
+        crowded = length > CROWD
+        pairs.append((rows[order[start[crowded]]], rows[order[crowded]]))
+        pairs += _near_pairs(sign, check, rows[order[~crowded]], both[~crowded])
+    root = _roots(count, *map(np.concatenate, zip(*pairs)))
     ties = pd.DataFrame({"a": node, "b": node[root]})
     return ties[ties["a"] != ties["b"]].drop_duplicates()
 
 
 def _tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Ties of a partition sorted by signature, which holds all its rows."""
+    """Ties of a partition sorted by signature and check, which holds all rows of
+    its signatures."""
     held, crowd = None, None
     for batch in batches:
         if crowd is not None:
-            same = batch["signature"] == crowd[0]
+            same = batch["signature"] >> LOW == crowd[0]
             yield pd.DataFrame({"a": batch["node"][same], "b": crowd[1]})
             batch = batch[~same]
         if not len(batch):
@@ -199,12 +244,12 @@ def _tie(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = batch if held is None else pd.concat([held, batch])
         crowd = None
         sign, check, node = (held[c].to_numpy() for c in ("signature", "check", "node"))
-        last = int(np.searchsorted(sign, sign[-1]))
-        if len(sign) - last > CROWD:
-            crowd = sign[-1], node[last]
-            last = len(sign)
+        last = int(np.searchsorted(sign, sign[-1] >> LOW << LOW))
         yield _tie_rows(sign[:last], check[:last], node[:last])
         held = held[last:]
+        if len(held) > HELD:
+            crowd, held = (sign[-1] >> LOW, node[last]), None
+            yield pd.DataFrame({"a": node[last:], "b": crowd[1]})
     if held is not None:
         yield _tie_rows(*(held[c].to_numpy() for c in ("signature", "check", "node")))
 
@@ -364,7 +409,7 @@ def near_duplicates(
     nodes = profiles.filter("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
 
     # Candidate groups: nodes that are tied, directly or in a chain.
-    signed = _signed(texts, words, percent).repartition("signature").sortWithinPartitions("signature")
+    signed = _signed(texts, words, percent).repartition(F.shiftright("signature", LOW)).sortWithinPartitions("signature", "check")
     ties = signed.mapInPandas(_tie, "a long, b long")
     groups = _taken_apart(connected_components(ties), profiles, percent)
     members = _in_blocks(groups.join(nodes, "node"), BLOCK)
