@@ -98,3 +98,11 @@ def test_plain_identifiers_are_cleaned_like_others(spark):
     rows = [("ab12", "AB12"), ("NaN", None), ("none", None), ("0", "0"), ("1.0", "1"), ("ab\n", "AB"), ("é1", "É1"), ("", None), (None, None)]
     df = spark.createDataFrame(rows, "raw string, want string")
     assert df.filter(~identifiers.normalize_id(F.col("raw")).eqNullSafe(F.col("want"))).count() == 0
+
+
+def test_rows_of_a_busy_pole_are_not_sorted_to_link_them(spark, capsys):
+    register = spark.createDataFrame([("12345A", None)], "code string, alt_code string")
+    events = spark.createDataFrame([("12345A",)] * 3, "code string")
+    linking.attach_asset_id(linking.resolve_ids(events, ("code",)), linking.canonical_ids(register)).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
