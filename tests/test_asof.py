@@ -1,7 +1,8 @@
 import datetime as dt
 import random
+from collections import Counter
 
-from washrank.operators.asof import asof_latest, asof_latest_known
+from washrank.operators.asof import asof_latest, asof_latest_known, crowded_keys
 
 
 def brute(left, right):
@@ -34,6 +35,21 @@ def test_asof_matches_brute_force(spark):
         got = {r["id"]: r["m"] for r in asof_latest(L, R, "k", "t", "w", "m", bucket=bucket).collect()}
         assert got == brute(left, right), bucket
         assert len(got) == len(left)
+        # All keys are cut into buckets, or some of them.
+        for crowd in (0, sorted(Counter(r[0] for r in right if r[0]).values())[1] + 50):
+            got = {r["id"]: r["m"] for r in asof_latest(L, R, "k", "t", "w", "m", bucket=bucket, crowd=crowd).collect()}
+            assert got == brute(left, right), (bucket, crowd)
+
+
+def test_only_crowded_keys_are_cut_into_buckets(spark, capsys):
+    t = dt.datetime(2024, 5, 1, 10)
+    many = spark.createDataFrame([("a", t)] * 30 + [("b", t)] * 5 + [(None, t)] * 40, "k string, w timestamp_ntz")
+    assert crowded_keys(many.select("k"), 10) == ["a"]
+    assert crowded_keys(many.filter("k IS NULL").select("k"), 10) == []
+    few = many.filter("k = 'b'")
+    asof_latest(few.withColumnRenamed("w", "t"), few, "k", "t", "w", "m").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Window [") == 1 and "Aggregate" not in plan
 
 
 def test_equal_times_count_and_rows_are_kept(spark):
