@@ -113,3 +113,11 @@ def test_plan_days(spark):
     plan = planning.wash_plan(scores, PlanRules(daily_capacity=2, horizon_days=10)).orderBy("plan_order").collect()
     assert [r["plan_day"] for r in plan] == [1, 1, 2, 2, 3]
     assert [r["asset_id"] for r in plan] == ["P4", "P3", "P2", "P1", "P0"]
+
+
+def test_inspections_of_a_busy_pole_are_not_sorted_to_find_its_installation(spark, capsys):
+    inspections = spark.createDataFrame([], "inspection_id long, asset_id string, inspected_at timestamp_ntz, dirt_level string")
+    washes = spark.createDataFrame([], "asset_id string, washed_at timestamp_ntz")
+    signals.ages_of(inspections, washes, spark.createDataFrame([], "asset_id string, installed_at timestamp_ntz")).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
